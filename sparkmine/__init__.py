@@ -16,3 +16,19 @@ The library is organised by what each layer does:
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_with_tasks() -> None:
+    """Pickle this package's functions by value when they go to Python workers.
+
+    Grouped-map and stateful operators send library functions to executors;
+    pickling them by value means executors need not have the package installed.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
+_ship_with_tasks()
