@@ -149,7 +149,7 @@ def _auto_radius(spark: SparkSession, tables_dir: str):
 def _labels_with_radius(pts: DataFrame, radius: DataFrame) -> tuple[DataFrame, DataFrame]:
     learned = (
         pts.drop("dist_threshold")
-        .join(F.broadcast(radius.where(F.col("radius") > 0)), SET)
+        .join(radius.where(F.col("radius") > 0), SET)
         .withColumn("dist_threshold", F.col("radius"))
     )
     cells = grid.assign_cells(learned)
