@@ -105,17 +105,17 @@ def farthest_first(
     """
     spark = points.sparkSession
     keys, order = list(keys), list(order)
-    coords = list(metric.coords)
+    payload = list(dict.fromkeys([*order, *metric.coords]))
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    pts = points.select(*keys, *order, *coords, k_col.alias("_k")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(*keys, *payload, k_col.alias("_k")).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        starts = pts.groupBy(*keys).agg(F.min(F.struct(*order, *coords)).alias("c"), F.first("_k").alias("_k"))
+        starts = pts.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("c"), F.first("_k").alias("_k"))
         state: dict[tuple, dict] = {}
         for row in starts.collect():
             if row["_k"] is None or row["_k"] < 1:
                 raise ValueError(f"K must be at least 1, got {row['_k']} for group {tuple(row[c] for c in keys)}")
             state[tuple(row[c] for c in keys)] = {"k": row["_k"], "centers": [tuple(row["c"])], "radius": []}
-        member = T.StructType([f for f in pts.schema.fields if f.name in order + coords])
+        member = T.StructType([f for f in pts.schema.fields if f.name in payload])
         table_schema = T.StructType(
             [f for f in pts.schema.fields if f.name in keys] + [T.StructField("_centers", T.ArrayType(member))]
         )
@@ -133,11 +133,11 @@ def farthest_first(
                 table = F.broadcast(table)
             step = (
                 pts.join(table, keys)
-                .select(*keys, *order, *coords, _min_distance(metric).alias("_d"))
+                .select(*keys, *payload, _min_distance(metric).alias("_d"))
                 .groupBy(*keys)
                 .agg(
                     F.max("_d").alias("radius"),
-                    F.min(F.struct((-F.col("_d")).alias("_neg"), *order, *coords)).alias("far"),
+                    F.min(F.struct((-F.col("_d")).alias("_neg"), *payload)).alias("far"),
                 )
             )
             for row in step.collect():
@@ -151,7 +151,7 @@ def farthest_first(
     out_fields = (
         [f for f in pts.schema.fields if f.name in keys]
         + [T.StructField("center_rank", T.IntegerType(), False)]
-        + [f for f in pts.schema.fields if f.name in order + coords]
+        + [f for f in pts.schema.fields if f.name in payload]
     )
     rows = []
     for g, s in state.items():
@@ -196,14 +196,14 @@ def farthest_first_small(
     the group's own points.
     """
     keys, order = list(keys), list(order)
-    coords = list(metric.coords)
+    payload = list(dict.fromkeys([*order, *metric.coords]))
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    pts = points.select(*keys, *order, *coords, k_col.cast("int").alias("_k"))
+    pts = points.select(*keys, *payload, k_col.cast("int").alias("_k"))
     fields = {f.name: f for f in pts.schema.fields}
     out_schema = T.StructType(
         [fields[c] for c in keys]
         + [T.StructField("center_rank", T.IntegerType(), False)]
-        + [fields[c] for c in order + coords]
+        + [fields[c] for c in payload]
         + [T.StructField("radius_after", T.DoubleType(), False)]
     )
 
@@ -213,7 +213,7 @@ def farthest_first_small(
         if k_value < 1:
             raise ValueError(f"K must be at least 1, got {k_value}")
         chosen, radii = _traverse(frame, order, metric, k_value)
-        out = frame.iloc[chosen][[*keys, *order, *coords]].reset_index(drop=True)
+        out = frame.iloc[chosen][[*keys, *payload]].reset_index(drop=True)
         out.insert(len(keys), "center_rank", np.arange(len(chosen), dtype="int32"))
         out["radius_after"] = radii[: len(chosen)]
         return out
