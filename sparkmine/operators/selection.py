@@ -25,11 +25,14 @@ def smallest_per_group(
     bucket: Column,
     order: Sequence[str | Column],
     limit: str,
+    rank_col: str | None = None,
 ) -> DataFrame:
     """Rows of ``df`` that are among the ``limit`` smallest of their group by ``order``.
 
     ``limit`` names a column holding the group's k (constant within a group).
-    ``bucket`` must be non-decreasing in ``order``. Returns ``df``'s columns.
+    ``bucket`` must be non-decreasing in ``order``. Returns ``df``'s columns,
+    plus ``rank_col`` (1-based position in the group) when it is given; ranking
+    orders rows within each kept bucket only.
     """
     keys = list(keys)
     cols = df.columns
@@ -44,8 +47,14 @@ def smallest_per_group(
         .select(*keys, "_bucket", "_before", (F.col("_before") + F.col("_n") <= F.col("_k")).alias("_whole"))
     )
     kept = tagged.join(counts, [*keys, "_bucket"])
-    whole = kept.where(F.col("_whole")).select(*cols)
     rank = F.row_number().over(Window.partitionBy(*keys, "_bucket").orderBy(*order))
+    if rank_col is not None:
+        return (
+            kept.withColumn("_rank", rank)
+            .where(F.col("_rank") <= F.col(limit) - F.col("_before"))
+            .select(*cols, (F.col("_before") + F.col("_rank")).alias(rank_col))
+        )
+    whole = kept.where(F.col("_whole")).select(*cols)
     straddling = (
         kept.where(~F.col("_whole"))
         .withColumn("_rank", rank)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sparkmine.operators import frequent as fq
+from sparkmine.operators.frequent import mark_items
 from sparkmine.operators.selection import top_per_group
 from sparkmine.sources.items import occurrences, prefix_sizes, stream_prefix
 from sparkmine.sources.tables import read_table
@@ -213,3 +214,22 @@ def sticky_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.count(F.when(F.col("all_found"), 1)).cast("int").alias("runs_all_found"),
         F.avg("n_reported").alias("mean_reported"),
     )
+
+
+def marked_report(prefix: DataFrame, sizes: DataFrame, keys: list[str] = STREAM) -> DataFrame:
+    """``keys, method, structure_size, n_reported, item, mark`` for all three methods.
+
+    One row per reported item; a method that reports nothing gives one row
+    with null ``item`` and ``mark``.
+    """
+    results = method_results(prefix, sizes, keys)
+    truth = results["exact"]
+    counts = report_rows(results, sizes, keys)
+    frames = []
+    for method in METHODS:
+        marked = mark_items(results[method], truth, keys).withColumn("method", F.lit(method))
+        frames.append(
+            counts.where(F.col("method") == method).join(marked, [*keys, "method"], "left")
+        )
+    out = frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return out.select(*keys, "method", "structure_size", "n_reported", "item", "mark")
