@@ -64,8 +64,13 @@ def point_set_quality(spark: SparkSession, tables_dir: str, out: str | None = No
 def late_positions(positions: DataFrame) -> DataFrame:
     """Positions received after some later position of the same stream: ``stream_id, seq``."""
     blocks = positions.withColumn("block", dense_bucket("seq"))
-    later_in_block = Window.partitionBy("stream_id", "block").orderBy("seq").rowsBetween(1, Window.unboundedFollowing)
-    later_blocks = Window.partitionBy("stream_id").orderBy("block").rowsBetween(1, Window.unboundedFollowing)
+    # Frames grow from the end of the order (descending, preceding rows only):
+    # Spark keeps a running minimum for growing frames, while a frame that
+    # shrinks towards the end is recomputed for every row.
+    later_in_block = (
+        Window.partitionBy("stream_id", "block").orderBy(F.desc("seq")).rowsBetween(Window.unboundedPreceding, -1)
+    )
+    later_blocks = Window.partitionBy("stream_id").orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
     block_first = (
         blocks.groupBy("stream_id", "block")
         .agg(F.min("received_at").alias("first_arrival"))
