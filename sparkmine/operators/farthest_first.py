@@ -81,6 +81,14 @@ PLANAR = Metric(("x", "y"))
 VECTOR = Metric(("vec",))
 
 
+def _literal_centers(centers: list[tuple], member: T.StructType) -> Column:
+    """A literal array of center structs, for a single group that needs no join."""
+    return F.array(*[
+        F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(center, member.fields)])
+        for center in centers
+    ])
+
+
 def _min_distance(metric: Metric) -> Column:
     point = [F.col(c) for c in metric.coords]
     return F.aggregate(
@@ -112,6 +120,8 @@ def farthest_first(
         starts = pts.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("c"), F.first("_k").alias("_k"))
         state: dict[tuple, dict] = {}
         for row in starts.collect():
+            if row["c"] is None:
+                continue
             if row["_k"] is None or row["_k"] < 1:
                 raise ValueError(f"K must be at least 1, got {row['_k']} for group {tuple(row[c] for c in keys)}")
             state[tuple(row[c] for c in keys)] = {"k": row["_k"], "centers": [tuple(row["c"])], "radius": []}
@@ -127,12 +137,16 @@ def farthest_first(
             }
             if not active:
                 break
-            table = spark.createDataFrame([(*g, s["centers"]) for g, s in active.items()], table_schema)
-            n_rows = sum(len(s["centers"]) for s in active.values())
-            if n_rows <= MAX_BROADCAST_CENTERS:
-                table = F.broadcast(table)
+            if keys:
+                table = spark.createDataFrame([(*g, s["centers"]) for g, s in active.items()], table_schema)
+                n_rows = sum(len(s["centers"]) for s in active.values())
+                if n_rows <= MAX_BROADCAST_CENTERS:
+                    table = F.broadcast(table)
+                with_centers = pts.join(table, keys)
+            else:
+                with_centers = pts.withColumn("_centers", _literal_centers(active[()]["centers"], member))
             step = (
-                pts.join(table, keys)
+                with_centers
                 .select(*keys, *payload, _min_distance(metric).alias("_d"))
                 .groupBy(*keys)
                 .agg(
@@ -230,20 +244,26 @@ def centers_array(centers: DataFrame, keys: Sequence[str], metric: Metric) -> Da
 def nearest_center(points: DataFrame, centers: DataFrame, keys: Sequence[str], metric: Metric) -> DataFrame:
     """``points`` plus ``center_rank`` and ``dist`` of the nearest center (ties to the smaller rank).
 
-    The centers (at most K per group) are broadcast; the points are not shuffled.
+    The centers (at most K per group) are broadcast, or inlined as a literal
+    array for a single group; the points are not shuffled.
     """
     keys = list(keys)
-    table = centers_array(centers, keys, metric)
-    n_rows = centers.count()
-    if n_rows <= MAX_BROADCAST_CENTERS:
-        table = F.broadcast(table)
+    if keys:
+        table = centers_array(centers, keys, metric)
+        if centers.count() <= MAX_BROADCAST_CENTERS:
+            table = F.broadcast(table)
+        with_centers = points.join(table, keys)
+    else:
+        member = centers.select("center_rank", *metric.coords)
+        rows = [tuple(r) for r in member.collect()]
+        with_centers = points.withColumn("_centers", _literal_centers(rows, member.schema))
     point = [F.col(c) for c in metric.coords]
     best = F.array_min(F.transform(
         F.col("_centers"),
         lambda c: F.struct(metric.distance(point, c).alias("dist"), c["center_rank"].alias("center_rank")),
     ))
     return (
-        points.join(table, keys)
+        with_centers
         .withColumn("_best", best)
         .withColumn("center_rank", F.col("_best.center_rank"))
         .withColumn("dist", F.col("_best.dist"))

@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sparkmine.functions.random import RESERVOIR_TAG, STICKY_TAG, uniform_draw
+from sparkmine.operators.groups import attach
 from sparkmine.operators.selection import smallest_per_group, uniform_bucket
 
 PLUS = "+"
@@ -55,7 +56,7 @@ def item_counts(occ: DataFrame, keys: Sequence[str]) -> DataFrame:
 def frequent(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Items with ``freq >= phi * t`` (a double product; the test is inclusive)."""
     return (
-        counts.join(sizes.select(*keys, "phi", "t"), list(keys))
+        attach(counts, sizes, keys, ["phi", "t"])
         .where(F.col("freq") >= F.col("phi") * F.col("t"))
         .select(*keys, "item", "freq")
     )
@@ -84,7 +85,7 @@ def sticky_table(occ: DataFrame, keys: Sequence[str], seed=42) -> DataFrame:
 def sticky_frequent(table: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Tracked items with ``est_freq >= (phi - epsilon) * t``: ``keys, item, est_freq``."""
     return (
-        table.join(sizes.select(*keys, "phi", "epsilon", "t"), list(keys))
+        attach(table, sizes, keys, ["phi", "epsilon", "t"])
         .where(F.col("est_freq") >= (F.col("phi") - F.col("epsilon")) * F.col("t"))
         .select(*keys, "item", "est_freq")
     )
@@ -112,14 +113,13 @@ def misra_gries(counts: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> Dat
     hist = counts.groupBy(*keys, "freq").agg(F.count(F.lit(1)).alias("_n"))
     at_least = Window.partitionBy(*keys).orderBy(F.desc("freq")).rowsBetween(Window.unboundedPreceding, 0)
     cut = (
-        hist.withColumn("_ge", F.sum("_n").over(at_least))
-        .join(settings, keys)
+        attach(hist.withColumn("_ge", F.sum("_n").over(at_least)), settings, keys, ["_k"])
         .where(F.col("_ge") >= F.col("_k") + 1)
         .groupBy(*keys)
         .agg(F.max("freq").alias("_delta"))
     )
     return (
-        counts.join(cut, keys, "left")
+        attach(counts, cut, keys, ["_delta"], how="left")
         .withColumn("est_freq", F.col("freq") - F.coalesce(F.col("_delta"), F.lit(0)))
         .where(F.col("est_freq") > 0)
         .select(*keys, "item", "est_freq")

@@ -3,8 +3,9 @@
 Events give 2-D points (``x = value``, ``y`` = JSON field ``k`` of ``props``)
 and integer items (``floor(value / 10)`` at position ``event_id``); both are
 bags, so repeated rows count each time. The parameters are fixed per report.
-Every report is one global group, carried as a constant key column so the same
-grouped operators apply.
+Every report is one global group: the grouped operators run with no keys,
+aggregates are global, and the few scalars that parametrise a later step
+(the bag size, the learned radius) are read once and passed as literals.
 """
 
 from __future__ import annotations
@@ -14,14 +15,14 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import frequent as fq
 from sparkmine.operators import grid, neighbors
-from sparkmine.operators.farthest_first import PLANAR, VECTOR, group_radius, kcenter_centers
+from sparkmine.operators.farthest_first import PLANAR, VECTOR, group_radius, kcenter_centers, nearest_center
 from sparkmine.sources.items import event_items
 from sparkmine.sources.points import event_points
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.vectors import embedding_vectors
 
-ALL = ["_all"]
-EXACT_KEYS = ["_all", "dist_threshold", "min_neighbors"]
+ALL: list[str] = []
+EXACT_KEYS = ["dist_threshold", "min_neighbors"]
 GRID_D, GRID_M = 3.0, 3
 AUTO_K, AUTO_L, AUTO_M = 8, 4, 10
 PHI, EPSILON, DELTA, SEED = 0.0625, 0.03125, 0.1, 42
@@ -30,24 +31,17 @@ POINT_ORDER = ["event_id", "x", "y"]
 
 
 def _points(spark: SparkSession, tables_dir: str, d: float | None = GRID_D, m: int = GRID_M) -> DataFrame:
-    pts = event_points(read_table(spark, tables_dir, "events")).withColumn("_all", F.lit(0))
-    pts = pts.withColumn("min_neighbors", F.lit(m).cast("long"))
+    pts = event_points(read_table(spark, tables_dir, "events")).withColumn("min_neighbors", F.lit(m).cast("long"))
     return pts if d is None else pts.withColumn("dist_threshold", F.lit(float(d)))
 
 
-def _one_row(spark: SparkSession, totals: DataFrame, cols: list[str]) -> DataFrame:
-    base = spark.range(1).select(F.lit(0).alias("_all"))
-    return base.join(totals, ALL, "left").select(*[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in cols])
-
-
-def _grid_totals(pts: DataFrame) -> DataFrame:
-    return grid.label_totals(grid.labelled_cells(grid.assign_cells(pts), ALL, "min_neighbors"), ALL)
+def _labelled(pts: DataFrame) -> DataFrame:
+    return grid.labelled_cells(grid.assign_cells(pts), ALL, "min_neighbors")
 
 
 def events_grid_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Grid class totals of event points at D = 3, M = 3."""
-    totals = _grid_totals(_points(spark, tables_dir))
-    return _one_row(spark, totals, ["sure_outliers", "uncertain_points", "non_outliers"])
+    return grid.label_totals(_labelled(_points(spark, tables_dir)), ALL)
 
 
 def events_exact_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -57,50 +51,64 @@ def events_exact_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def events_outlier_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Event points: exact outlier count beside the grid's sure and uncertain counts (D = 3, M = 3)."""
+    """Event points: exact outlier count beside the grid's sure and uncertain counts (D = 3, M = 3).
+
+    Per-cell sizes and exact outlier coordinates are summed in one global
+    aggregation over their union, so the one-row result needs no join.
+    """
     pts = _points(spark, tables_dir)
-    labelled = grid.labelled_cells(grid.assign_cells(pts), ALL, "min_neighbors")
-    totals = labelled.groupBy(*ALL).agg(
-        F.sum("size").alias("n_points"),
-        F.sum(F.when(F.col("label") == grid.SURE_OUTLIER, F.col("size"))).alias("sure_outliers"),
-        F.sum(F.when(F.col("label") == grid.UNCERTAIN, F.col("size"))).alias("uncertain_points"),
+    labelled = _labelled(pts).select(
+        F.col("size").alias("n"),
+        F.when(F.col("label") == grid.SURE_OUTLIER, F.col("size")).alias("sure"),
+        F.when(F.col("label") == grid.UNCERTAIN, F.col("size")).alias("uncertain"),
+        F.lit(None).cast("long").alias("exact"),
     )
     coords = neighbors.coordinate_weights(pts, EXACT_KEYS)
-    exact = neighbors.neighbor_counts_by_coordinate(coords, EXACT_KEYS, at_most="min_neighbors").groupBy(
-        *ALL
-    ).agg(F.sum("w").alias("exact_outliers"))
-    return _one_row(spark, totals.join(exact, ALL, "full"),
-                    ["n_points", "exact_outliers", "sure_outliers", "uncertain_points"])
+    exact = neighbors.neighbor_counts_by_coordinate(coords, EXACT_KEYS, at_most="min_neighbors").select(
+        F.lit(None).cast("long").alias("n"), F.lit(None).cast("long").alias("sure"),
+        F.lit(None).cast("long").alias("uncertain"), F.col("w").alias("exact"),
+    )
+
+    def total(c: str):
+        return F.coalesce(F.sum(c), F.lit(0)).cast("long")
+
+    return labelled.unionByName(exact).agg(
+        total("n").alias("n_points"), total("exact").alias("exact_outliers"),
+        total("sure").alias("sure_outliers"), total("uncertain").alias("uncertain_points"),
+    )
 
 
 def events_auto_radius_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Coreset k-center radius of event points (K = 8, 4 shards), then grid counts with D = radius, M = 10."""
+    """Coreset k-center radius of event points (K = 8, 4 shards), then grid counts with D = radius, M = 10.
+
+    The radius is one scalar: it is read once and becomes the literal D of the
+    grid step. Counts are null when the radius is 0 (no grid exists then).
+    """
     pts = _points(spark, tables_dir, d=None, m=AUTO_M)
     centers, _ = kcenter_centers(pts, ALL, "event_id", POINT_ORDER, PLANAR, AUTO_K, AUTO_L)
-    radius = group_radius(pts, centers.select("_all", "center_rank", "x", "y"), ALL, PLANAR)
-    learned = pts.join(radius.where(F.col("radius") > 0), ALL).withColumn("dist_threshold", F.col("radius"))
-    totals = _grid_totals(learned)
-    n_points = pts.groupBy(*ALL).agg(F.count(F.lit(1)).alias("n_points"))
-    base = spark.range(1).select(F.lit(0).alias("_all"))
-    return (
-        base.join(n_points, ALL, "left").join(radius, ALL, "left").join(totals, ALL, "left")
-        .select(
-            F.coalesce("n_points", F.lit(0)).cast("long").alias("n_points"),
-            "radius",
-            F.when(F.col("radius") > 0, F.coalesce("sure_outliers", F.lit(0))).cast("long").alias("sure_outliers"),
-            F.when(F.col("radius") > 0, F.coalesce("uncertain_points", F.lit(0))).cast("long")
-            .alias("uncertain_points"),
-        )
+    stats = nearest_center(pts, centers.select("center_rank", "x", "y"), ALL, PLANAR).agg(
+        F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("radius")
+    ).first()
+    n_points, radius = int(stats["n_points"]), stats["radius"]
+    schema = "n_points bigint, radius double, sure_outliers bigint, uncertain_points bigint"
+    if radius is None or radius <= 0:
+        return spark.createDataFrame([(n_points, radius, None, None)], schema)
+    totals = grid.label_totals(_labelled(pts.withColumn("dist_threshold", F.lit(float(radius)))), ALL)
+    return totals.select(
+        F.lit(n_points).cast("long").alias("n_points"), F.lit(float(radius)).alias("radius"),
+        "sure_outliers", "uncertain_points",
     )
 
 
 def _event_item_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    items = event_items(read_table(spark, tables_dir, "events")).withColumn("_all", F.lit(0))
-    sizes = items.groupBy(*ALL).agg(F.count(F.lit(1)).alias("t")).withColumns({
-        "n_items": F.col("t"), "phi": F.lit(PHI), "epsilon": F.lit(EPSILON), "delta": F.lit(DELTA),
-    })
-    occ = items.join(sizes.drop("t"), ALL)
-    return occ, sizes
+    items = event_items(read_table(spark, tables_dir, "events"))
+    n = items.count()
+    settings = {"n_items": F.lit(n).cast("long"), "phi": F.lit(PHI), "epsilon": F.lit(EPSILON),
+                "delta": F.lit(DELTA)}
+    sizes = spark.createDataFrame(
+        [(n, n, PHI, EPSILON, DELTA)], "t bigint, n_items bigint, phi double, epsilon double, delta double"
+    )
+    return items.withColumns(settings), sizes
 
 
 def frequent_item_marks(occ: DataFrame, sizes: DataFrame, keys: list[str], seed=SEED) -> DataFrame:
@@ -125,7 +133,7 @@ def events_frequent_items_report(spark: SparkSession, tables_dir: str) -> DataFr
 
 def embeddings_kcenter(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Coreset k-center centers of the 64-dimensional embeddings (K = 8, 4 shards) and their radius."""
-    vecs = embedding_vectors(read_table(spark, tables_dir, "embeddings"), EMBEDDING_DIM).withColumn("_all", F.lit(0))
+    vecs = embedding_vectors(read_table(spark, tables_dir, "embeddings"), EMBEDDING_DIM)
     centers, _ = kcenter_centers(vecs, ALL, "vec_id", ["vec_id"], VECTOR, EMBEDDING_K, EMBEDDING_L)
-    radius = group_radius(vecs, centers.select("_all", "center_rank", "vec"), ALL, VECTOR)
-    return centers.join(radius, ALL).select("center_rank", "vec_id", "radius")
+    radius = group_radius(vecs, centers.select("center_rank", "vec"), ALL, VECTOR).first()["radius"]
+    return centers.select("center_rank", "vec_id", F.lit(radius).cast("double").alias("radius"))

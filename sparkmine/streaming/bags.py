@@ -25,7 +25,7 @@ from sparkmine.streaming.storage import BatchLog
 ITEM = T.StructType([T.StructField("seq", T.LongType()), T.StructField("item", T.LongType())])
 COUNT = T.StructType([T.StructField("item", T.LongType()), T.StructField("freq", T.LongType())])
 ADMISSION = T.StructType([T.StructField("item", T.LongType()), T.StructField("first_seq", T.LongType())])
-KEY = ["_all"]
+KEY: list[str] = []
 
 
 class ItemBagStream:
@@ -41,7 +41,6 @@ class ItemBagStream:
 
     def _with_settings(self, df: DataFrame) -> DataFrame:
         return df.withColumns({
-            "_all": F.lit(0),
             "n_items": F.lit(self.settings["n_items"]).cast("long"),
             "phi": F.lit(self.settings["phi"]),
             "epsilon": F.lit(self.settings["epsilon"]),
@@ -75,7 +74,7 @@ class ItemBagStream:
         counts = self.log.read("counts", COUNT).groupBy("item").agg(F.sum("freq").alias("freq"))
         t = self.log.read("counts", COUNT).agg(F.sum("freq").alias("t"))
         sizes = self._with_settings(t)
-        truth = fq.frequent(counts.withColumn("_all", F.lit(0)), sizes, KEY)
+        truth = fq.frequent(counts, sizes, KEY)
         pool = self._with_settings(self.log.read("candidates", ITEM).drop("batch_id"))
         pool = pool.withColumns({"_u": uniform_draw(self.seed, RESERVOIR_TAG, "seq"), "_m": fq.reservoir_size()})
         sample = smallest_per_group(pool, KEY, uniform_bucket("_u"), ["_u", "seq", "item"], "_m")
@@ -84,7 +83,6 @@ class ItemBagStream:
         table = (
             items.join(first, "item").where(F.col("seq") >= F.col("first_seq"))
             .groupBy("item", "first_seq").agg(F.count(F.lit(1)).alias("est_freq"))
-            .withColumn("_all", F.lit(0))
         )
         sticky = fq.sticky_frequent(table, sizes, KEY)
         parts = [
