@@ -9,11 +9,11 @@ the next center.
 Two implementations share these rules:
 
 * :func:`farthest_first` runs on arbitrarily large groups. Each step is one
-  distributed aggregation over the persisted points: every point computes its
-  distance to the group's chosen centers (a small broadcast array) and a
-  partial/final ``min`` over ``(-distance, id)`` picks the next center. One row
-  per group and step reaches the driver, so groups may be as large as the
-  cluster allows and a group holding a third of the data costs nothing extra.
+  distributed aggregation: every point folds its distance to the newest center
+  of its group into its running nearest-center distance, and a partial/final
+  ``min`` over ``(-distance, id)`` picks the next center. One row per group and
+  step reaches the driver, so groups may be as large as the cluster allows and
+  a group holding a third of the data costs nothing extra.
 * :func:`farthest_first_small` runs the traversal in NumPy inside
   ``applyInPandas``, for groups whose size is bounded by construction, such as
   the union of shard coresets (at most K * L points).
@@ -38,10 +38,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sparkmine.functions.geometry import col_, planar_distance, vector_distance
+from sparkmine.session import checkpoint_root
 
 # Centers are broadcast by hint while the centers table has at most this many
 # rows (groups times centers); beyond it the planner chooses the join.
 MAX_BROADCAST_CENTERS = 1_000_000
+# The traversal state is checkpointed (reliably) after this many steps.
+CHECKPOINT_EVERY = 10
 
 
 @dataclass(frozen=True)
@@ -89,13 +92,6 @@ def _literal_centers(centers: list[tuple], member: T.StructType) -> Column:
     ])
 
 
-def _min_distance(metric: Metric) -> Column:
-    point = [F.col(c) for c in metric.coords]
-    return F.aggregate(
-        F.col("_centers"), F.lit(math.inf), lambda acc, c: F.least(acc, metric.distance(point, c))
-    )
-
-
 def farthest_first(
     points: DataFrame,
     keys: Sequence[str],
@@ -110,65 +106,84 @@ def farthest_first(
     start (smallest) and for ties. ``k`` is an int or the name of a column that
     holds each group's K. Returns ``keys, center_rank, order..., coords...`` and,
     with ``with_radius``, ``radius_after``: the radius once that center is added.
+
+    Every point carries its distance to the nearest chosen center. A step folds
+    in the one center each group chose last (a broadcast row per group, or
+    literals for a single group), so a step costs one distance per point; rows
+    of finished groups leave the state. The state is persisted per step and
+    checkpointed to the session's checkpoint folder every few steps, so a lost
+    executor recomputes at most those steps.
     """
     spark = points.sparkSession
     keys, order = list(keys), list(order)
     payload = list(dict.fromkeys([*order, *metric.coords]))
     k_col = F.col(k) if isinstance(k, str) else F.lit(int(k))
-    pts = points.select(*keys, *payload, k_col.alias("_k")).persist(StorageLevel.MEMORY_AND_DISK)
+    pts = points.select(*keys, *payload, k_col.alias("_k"))
+    state = pts.withColumn("_d", F.lit(math.inf)).persist(StorageLevel.MEMORY_AND_DISK)
+    member = T.StructType([f for f in pts.schema.fields if f.name in payload])
+    groups: dict[tuple, dict] = {}
     try:
-        starts = pts.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("c"), F.first("_k").alias("_k"))
-        state: dict[tuple, dict] = {}
+        starts = state.groupBy(*keys).agg(F.min(F.struct(*payload)).alias("c"), F.first("_k").alias("_k"))
         for row in starts.collect():
             if row["c"] is None:
                 continue
             if row["_k"] is None or row["_k"] < 1:
                 raise ValueError(f"K must be at least 1, got {row['_k']} for group {tuple(row[c] for c in keys)}")
-            state[tuple(row[c] for c in keys)] = {"k": row["_k"], "centers": [tuple(row["c"])], "radius": []}
-        member = T.StructType([f for f in pts.schema.fields if f.name in payload])
-        table_schema = T.StructType(
-            [f for f in pts.schema.fields if f.name in keys] + [T.StructField("_centers", T.ArrayType(member))]
-        )
+            first = tuple(row["c"])
+            groups[tuple(row[c] for c in keys)] = {"k": row["_k"], "centers": [first], "radius": [], "pending": first}
+        step = 0
         while True:
             active = {
-                g: s for g, s in state.items()
-                if len(s["centers"]) < s["k"] or (with_radius and len(s["radius"]) < len(s["centers"]))
-                if not (s["radius"] and s["radius"][-1] == 0.0)
+                g: s for g, s in groups.items()
+                if s["pending"] is not None and (len(s["centers"]) < s["k"] or with_radius)
             }
             if not active:
                 break
+            step += 1
+            point = [F.col(c) for c in metric.coords]
             if keys:
-                table = spark.createDataFrame([(*g, s["centers"]) for g, s in active.items()], table_schema)
-                n_rows = sum(len(s["centers"]) for s in active.values())
-                if n_rows <= MAX_BROADCAST_CENTERS:
+                table = spark.createDataFrame(
+                    [(*g, s["pending"]) for g, s in active.items()],
+                    T.StructType([f for f in pts.schema.fields if f.name in keys] + [T.StructField("_c", member)]),
+                )
+                if len(active) <= MAX_BROADCAST_CENTERS:
                     table = F.broadcast(table)
-                with_centers = pts.join(table, keys)
+                joined = state.join(table, keys)
             else:
-                with_centers = pts.withColumn("_centers", _literal_centers(active[()]["centers"], member))
-            step = (
-                with_centers
-                .select(*keys, *payload, _min_distance(metric).alias("_d"))
-                .groupBy(*keys)
-                .agg(
-                    F.max("_d").alias("radius"),
-                    F.min(F.struct((-F.col("_d")).alias("_neg"), *payload)).alias("far"),
+                center = active[()]["pending"]
+                joined = state.withColumn(
+                    "_c", F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(center, member.fields)])
                 )
-            )
-            for row in step.collect():
-                s = state[tuple(row[c] for c in keys)]
+            folded = joined.withColumn("_d", F.least("_d", metric.distance(point, F.col("_c")))).drop("_c")
+            folded = folded.persist(StorageLevel.MEMORY_AND_DISK)
+            if step % CHECKPOINT_EVERY == 0:
+                checkpoint_root(spark)
+                reliable = folded.checkpoint(eager=True)
+                folded.unpersist()
+                folded = reliable.persist(StorageLevel.MEMORY_AND_DISK)
+            summary = folded.groupBy(*keys).agg(
+                F.max("_d").alias("radius"),
+                F.min(F.struct((-F.col("_d")).alias("_neg"), *payload)).alias("far"),
+            ).collect()
+            state.unpersist()
+            state = folded
+            for row in summary:
+                s = groups[tuple(row[c] for c in keys)]
                 s["radius"].append(float(row["radius"]))
+                s["pending"] = None
                 if len(s["centers"]) < s["k"] and row["radius"] > 0.0:
-                    s["centers"].append(tuple(row["far"])[1:])
+                    s["pending"] = tuple(row["far"])[1:]
+                    s["centers"].append(s["pending"])
     finally:
-        pts.unpersist()
+        state.unpersist()
 
     out_fields = (
         [f for f in pts.schema.fields if f.name in keys]
         + [T.StructField("center_rank", T.IntegerType(), False)]
-        + [f for f in pts.schema.fields if f.name in payload]
+        + list(member.fields)
     )
     rows = []
-    for g, s in state.items():
+    for g, s in groups.items():
         for rank, center in enumerate(s["centers"]):
             row = (*g, rank, *center)
             if with_radius:
