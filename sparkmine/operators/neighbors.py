@@ -9,9 +9,12 @@ pair of nearby cells is decided from the boxes: if the farthest corners are
 within D, all of the target cell counts without looking at a point; if the
 nearest edges are beyond D, none does. Distances are computed with the same
 monotone double operations as the point test, so these decisions agree exactly
-with testing every pair. Only pairs of cells straddling the circle are joined
-point by point, and points with equal coordinates are tested once, with a
-weight. For outlier queries the probing side is limited to cells whose
+with testing every pair. A pair of cells straddling the circle is split into
+the pairs of its child cells (halving the side) and decided again, as in
+dual-tree range counting (Gray and Moore, 2001), until it is small enough to
+test point by point; points with equal coordinates are tested once, with a
+weight. Dense clusters thus cost work near the circle's edge rather than the
+square of their size. For outlier queries the probing side is limited to cells whose
 guaranteed count is still at most M, which leaves at most M probing points per
 cell; the other side of the join is never pruned.
 
@@ -29,10 +32,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.geometry import FAR_RADIUS, block_offsets, cell_side, planar_distance
+from sparkmine.session import checkpoint_root
 
 FINE_LIMIT = 2.0**46
 EXACT_LIMIT = 2.0**60
 COARSE_FACTOR = 2.0**30
+# A straddling pair of cells whose coordinate counts multiply to more than this
+# is split into child cells rather than tested point by point, down to cells
+# of side / 2**MAX_LEVEL.
+REFINE_ABOVE = 1 << 16
+MAX_LEVEL = 8
 CELL = ["cell_i", "cell_j"]
 
 
@@ -47,6 +56,8 @@ def _scaled(df: DataFrame, d: str) -> DataFrame:
     qy = F.col("y") / side
     coarse = side * F.lit(COARSE_FACTOR)
     return df.withColumns({
+        "qx": qx,
+        "qy": qy,
         "regular": (F.abs(qx) < FINE_LIMIT) & (F.abs(qy) < FINE_LIMIT),
         "cell_i": F.floor(qx),
         "cell_j": F.floor(qy),
@@ -57,36 +68,78 @@ def _scaled(df: DataFrame, d: str) -> DataFrame:
     })
 
 
-def _cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None) -> DataFrame:
-    """Pairs of non-empty cells within each other's 7x7 block, with a verdict.
+def _boxes(fine: DataFrame, keys: Sequence[str], level: int, weight: str | None) -> DataFrame:
+    """Non-empty cells at ``level`` (side / 2**level): weight, coordinate count and bounding box.
 
-    ``inside`` is true when every point pair of the two cells is within D,
-    ``outside`` when none is. ``b_size`` is the target cell's weight.
+    Scaling by a power of two is exact in floating point, so a level's cell
+    indices halve (rounding down) into the indices of the level above.
     """
+    scale = float(2**level)
     size = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    boxes = fine.groupBy(*keys, *CELL).agg(
-        size.cast("long").alias("size"),
-        F.min("x").alias("x0"), F.max("x").alias("x1"),
-        F.min("y").alias("y0"), F.max("y").alias("y1"),
+    return (
+        fine.withColumns({"ci": F.floor(F.col("qx") * scale), "cj": F.floor(F.col("qy") * scale)})
+        .groupBy(*keys, "ci", "cj")
+        .agg(
+            size.cast("long").alias("size"), F.count(F.lit(1)).alias("n"),
+            F.min("x").alias("x0"), F.max("x").alias("x1"), F.min("y").alias("y0"), F.max("y").alias("y1"),
+        )
     )
-    a = boxes.select(
-        *keys, *CELL, *[F.col(c).alias(f"a_{c}") for c in ("x0", "x1", "y0", "y1")],
-        F.inline(block_offsets(FAR_RADIUS)),
-    ).withColumns({"t_i": F.col("cell_i") + F.col("di"), "t_j": F.col("cell_j") + F.col("dj")})
-    b = boxes.select(
-        *keys, F.col("cell_i").alias("t_i"), F.col("cell_j").alias("t_j"),
-        F.col("size").alias("b_size"), *[F.col(c).alias(f"b_{c}") for c in ("x0", "x1", "y0", "y1")],
+
+
+def _side(boxes: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    return boxes.select(
+        *keys, F.col("ci").alias(f"{prefix}_i"), F.col("cj").alias(f"{prefix}_j"),
+        *[F.col(c).alias(f"{prefix}_{c}") for c in ("size", "n", "x0", "x1", "y0", "y1")],
     )
-    pairs = a.join(b, [*keys, "t_i", "t_j"])
+
+
+def _with_verdict(pairs: DataFrame, d: str) -> DataFrame:
+    """Add ``inside`` (every point pair within D) and ``outside`` (none) from the two boxes.
+
+    The corner and edge distances use the same monotone double operations as
+    the point test, so the verdicts agree exactly with testing every pair.
+    """
     reach_x = F.greatest(F.col("a_x1") - F.col("b_x0"), F.col("b_x1") - F.col("a_x0"))
     reach_y = F.greatest(F.col("a_y1") - F.col("b_y0"), F.col("b_y1") - F.col("a_y0"))
     gap_x = F.greatest(F.col("b_x0") - F.col("a_x1"), F.col("a_x0") - F.col("b_x1"), F.lit(0.0))
     gap_y = F.greatest(F.col("b_y0") - F.col("a_y1"), F.col("a_y0") - F.col("b_y1"), F.lit(0.0))
-    return pairs.select(
-        *keys, *CELL, "di", "dj", "t_i", "t_j", "b_size",
-        (F.sqrt(reach_x * reach_x + reach_y * reach_y) <= F.col(d)).alias("inside"),
-        (F.sqrt(gap_x * gap_x + gap_y * gap_y) > F.col(d)).alias("outside"),
+    return pairs.withColumns({
+        "inside": F.sqrt(reach_x * reach_x + reach_y * reach_y) <= F.col(d),
+        "outside": F.sqrt(gap_x * gap_x + gap_y * gap_y) > F.col(d),
+    })
+
+
+PAIR = ["a_i", "a_j", "b_i", "b_j", "a_size", "a_n", "b_size", "b_n", "inside", "outside"]
+
+
+def _cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None) -> DataFrame:
+    """Pairs of non-empty grid cells within each other's 7x7 block, with verdicts.
+
+    ``a_*`` is the cell, ``b_*`` the one at offset ``(di, dj)``.
+    """
+    boxes = _boxes(fine, keys, 0, weight)
+    a = _side(boxes, keys, "a").select("*", F.inline(block_offsets(FAR_RADIUS))).withColumns(
+        {"b_i": F.col("a_i") + F.col("di"), "b_j": F.col("a_j") + F.col("dj")}
     )
+    pairs = a.join(_side(boxes, keys, "b"), [*keys, "b_i", "b_j"])
+    return _with_verdict(pairs, d).select(*keys, "di", "dj", *PAIR)
+
+
+def _children(pairs: DataFrame, fine: DataFrame, keys: Sequence[str], level: int, d: str) -> DataFrame:
+    """Split each pair of cells at ``level - 1`` into the pairs of their non-empty child cells."""
+    boxes = _boxes(fine, keys, level, "w")
+
+    def side(prefix: str) -> DataFrame:
+        child = _side(boxes, keys, prefix)
+        return child.withColumns({
+            f"{prefix}_pi": F.shiftright(F.col(f"{prefix}_i"), 1),
+            f"{prefix}_pj": F.shiftright(F.col(f"{prefix}_j"), 1),
+        })
+
+    parents = pairs.select(*keys, F.col("a_i").alias("a_pi"), F.col("a_j").alias("a_pj"),
+                           F.col("b_i").alias("b_pi"), F.col("b_j").alias("b_pj"))
+    split = parents.join(side("a"), [*keys, "a_pi", "a_pj"]).join(side("b"), [*keys, "b_pi", "b_pj"])
+    return _with_verdict(split, d).select(*keys, *PAIR)
 
 
 def _coarse_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], d: str) -> DataFrame:
@@ -109,6 +162,36 @@ def _coarse_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str],
     return joined.where(planar_distance("x", "y", "t_x", "t_y") <= F.col(d))
 
 
+def _level_cells(df: DataFrame, level: int, prefix: str) -> DataFrame:
+    scale = float(2**level)
+    return df.withColumns({
+        f"{prefix}_i": F.floor(F.col("qx") * scale), f"{prefix}_j": F.floor(F.col("qy") * scale)
+    })
+
+
+def _tested(probes: DataFrame, fine: DataFrame, pairs: DataFrame, keys: Sequence[str], level: int, d: str) -> DataFrame:
+    """Contributions from testing every point pair of the given cell pairs at ``level``."""
+    targets = _level_cells(fine, level, "b").select(
+        *keys, "b_i", "b_j", F.col("x").alias("tx"), F.col("y").alias("ty"), F.col("w").alias("tw")
+    )
+    return (
+        _level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
+        .join(pairs.select(*keys, "a_i", "a_j", "b_i", "b_j"), [*keys, "a_i", "a_j"])
+        .join(targets, [*keys, "b_i", "b_j"])
+        .where(planar_distance("x", "y", "tx", "ty") <= F.col(d))
+        .select(*keys, "x", "y", "w", F.col("tw").alias("c"), F.lit(0).alias("probe"))
+    )
+
+
+def _wholesale(probes: DataFrame, inside: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
+    """Contributions of cells wholly within D of a probe's cell at ``level``."""
+    return (
+        _level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
+        .join(inside, [*keys, "a_i", "a_j"])
+        .select(*keys, "x", "y", "w", "c", F.lit(0).alias("probe"))
+    )
+
+
 def neighbor_counts_by_coordinate(
     coords: DataFrame,
     keys: Sequence[str],
@@ -131,26 +214,39 @@ def neighbor_counts_by_coordinate(
     far = scaled.where(~F.col("regular"))
     pairs = _cell_pairs(fine, keys, d, "w")
 
-    lower = pairs.where(F.col("inside")).groupBy(*keys, *CELL).agg(F.sum("b_size").alias("lower"))
+    lower = pairs.where(F.col("inside")).groupBy(*keys, "a_i", "a_j").agg(F.sum("b_size").alias("lower"))
+    lower = lower.withColumnsRenamed({"a_i": "cell_i", "a_j": "cell_j"})
     if at_most is not None:
         lower = lower.where(F.col("lower") <= F.col(at_most))
-    straddling = pairs.where(~F.col("inside") & ~F.col("outside")).select(*keys, *CELL, "t_i", "t_j")
-
-    probes = fine.join(lower, [*keys, *CELL])
     if probe_cells is not None:
-        probes = probes.join(probe_cells, probe_cells.columns, "left_semi")
+        lower = lower.join(probe_cells, probe_cells.columns, "left_semi")
         far = far.join(probe_cells, probe_cells.columns, "left_semi")
+    probes = fine.join(lower, [*keys, *CELL])
     base = probes.select(*keys, "x", "y", "w", F.col("lower").alias("c"), F.lit(1).alias("probe"))
-
-    targets = fine.select(*keys, F.col("cell_i").alias("t_i"), F.col("cell_j").alias("t_j"),
-                          F.col("x").alias("tx"), F.col("y").alias("ty"), F.col("w").alias("tw"))
-    tested = (
-        probes.select(*keys, *CELL, "x", "y", "w")
-        .join(straddling, [*keys, *CELL])
-        .join(targets, [*keys, "t_i", "t_j"])
-        .where(planar_distance("x", "y", "tx", "ty") <= F.col(d))
-        .select(*keys, "x", "y", "w", F.col("tw").alias("c"), F.lit(0).alias("probe"))
+    probe_cells_0 = lower.select(*keys, F.col("cell_i").alias("a_i"), F.col("cell_j").alias("a_j"))
+
+    # Straddling pairs of probe cells: split large ones level by level and test
+    # the points of small ones (or of the finest level). Each level's pair table
+    # is small and is checkpointed, which keeps the plan short; refinement stops
+    # at the first level without a large pair.
+    straddling = pairs.join(probe_cells_0, [*keys, "a_i", "a_j"], "left_semi").where(
+        ~F.col("inside") & ~F.col("outside")
     )
+    checkpoint_root(coords.sparkSession)
+    large = F.col("a_n") * F.col("b_n") > REFINE_ABOVE
+    parts = []
+    level = 0
+    while True:
+        straddling = straddling.checkpoint(eager=True)
+        if level == MAX_LEVEL or straddling.where(large).isEmpty():
+            parts.append(_tested(probes, fine, straddling, keys, level, d))
+            break
+        parts.append(_tested(probes, fine, straddling.where(~large), keys, level, d))
+        level += 1
+        children = _children(straddling.where(large), fine, keys, level, d)
+        inside = children.where(F.col("inside")).groupBy(*keys, "a_i", "a_j").agg(F.sum("b_size").alias("c"))
+        parts.append(_wholesale(probes, inside, keys, level))
+        straddling = children.where(~F.col("inside") & ~F.col("outside"))
 
     far_cols = [*keys, "x", "y", "w", "regular", "kx", "vx", "ky", "vy"]
     matches = _coarse_matches(far.select(*far_cols), scaled.select(*far_cols), keys, d)
@@ -162,7 +258,9 @@ def neighbor_counts_by_coordinate(
         F.col("w").alias("c"), F.lit(0).alias("probe"),
     )
 
-    contributions = base.unionByName(tested).unionByName(far_base).unionByName(far_to_probe).unionByName(far_to_target)
+    contributions = base
+    for part in [*parts, far_base, far_to_probe, far_to_target]:
+        contributions = contributions.unionByName(part)
     counts = (
         contributions.groupBy(*keys, "x", "y")
         .agg(F.first("w").alias("w"), F.sum("c").cast("long").alias("neighbors"), F.max("probe").alias("probe"))
@@ -199,7 +297,10 @@ def distance_pairs(points: DataFrame, keys: Sequence[str], ident: str, d: str =
     fine = pts.where(F.col("regular"))
     far = pts.where(~F.col("regular"))
     half = (F.col("di") > 0) | ((F.col("di") == 0) & (F.col("dj") >= 0))
-    pairs = _cell_pairs(fine, keys, d, None).where(half & ~F.col("outside")).select(*keys, *CELL, "di", "dj", "t_i", "t_j")
+    pairs = _cell_pairs(fine, keys, d, None).where(half & ~F.col("outside")).select(
+        *keys, F.col("a_i").alias("cell_i"), F.col("a_j").alias("cell_j"), "di", "dj",
+        F.col("b_i").alias("t_i"), F.col("b_j").alias("t_j"),
+    )
     b = fine.select(*keys, F.col("cell_i").alias("t_i"), F.col("cell_j").alias("t_j"),
                     F.col(ident).alias("b_id"), F.col("x").alias("bx"), F.col("y").alias("by"))
     near = (

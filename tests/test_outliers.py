@@ -35,3 +35,18 @@ CASES = [
 def test_matches_reference_sql(spark, data_root, folder, job, sql):
     tables = os.path.join(data_root, folder)
     assert_same(job(spark, tables), duckdb_result(tables, sql))
+
+
+@pytest.mark.parametrize("job,sql", [
+    (outliers.neighbor_counts, outliers_sql.NEIGHBOR_COUNTS_SQL),
+    (outliers.exact_outliers, outliers_sql.EXACT_OUTLIERS_SQL),
+    (outliers.refine_uncertain_points, outliers_sql.REFINE_UNCERTAIN_POINTS_SQL),
+], ids=["neighbor_counts", "exact_outliers", "refine_uncertain_points"])
+def test_refined_cell_pairs_stay_exact(spark, data_root, monkeypatch, job, sql):
+    """Split every straddling pair of cells down several levels; counts must not change."""
+    from sparkmine.operators import neighbors
+
+    monkeypatch.setattr(neighbors, "REFINE_ABOVE", 2)
+    monkeypatch.setattr(neighbors, "MAX_LEVEL", 3)
+    tables = os.path.join(data_root, "odd")
+    assert_same(job(spark, tables), duckdb_result(tables, sql))
