@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.operators import frequent as fq
 from sparkmine.operators.frequent import mark_items
+from sparkmine.functions.random import STICKY_TAG, uniform_draw
 from sparkmine.operators.selection import top_per_group
 from sparkmine.sources.items import occurrences, prefix_sizes, stream_prefix
 from sparkmine.sources.tables import read_table
@@ -189,9 +190,21 @@ def sticky_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     prefix, sizes = stream_inputs(spark, tables_dir)
     truth = fq.frequent(fq.item_counts(prefix, STREAM), sizes, STREAM)
     seeds = F.array(*[F.lit(s) for s in SUCCESS_SEEDS])
-    seeded = prefix.withColumn("seed", F.explode(seeds))
     keys = ["stream_id", "seed"]
-    table = fq.sticky_table(seeded, keys, "seed")
+    # Draws depend on the seed, so every prefix row is hashed once per seed, but
+    # only admitted draws survive the filter before the shuffle; counting since
+    # admission then joins the plain prefix with those few admissions.
+    admitted = (
+        prefix.withColumn("seed", F.explode(seeds))
+        .where(uniform_draw(F.col("seed"), STICKY_TAG, "seq") < fq.sticky_rate())
+        .groupBy(*keys, "item").agg(F.min("seq").alias("first_seq"))
+    )
+    table = (
+        prefix.select("stream_id", "item", "seq")
+        .join(admitted, ["stream_id", "item"])
+        .where(F.col("seq") >= F.col("first_seq"))
+        .groupBy(*keys, "item", "first_seq").agg(F.count(F.lit(1)).alias("est_freq"))
+    )
     seeded_sizes = sizes.withColumn("seed", F.explode(seeds))
     reported = fq.sticky_frequent(table, seeded_sizes, keys)
     found = reported.join(truth.select("stream_id", "item"), ["stream_id", "item"]).groupBy(*keys).agg(
