@@ -24,7 +24,6 @@ from sparkmine.operators.farthest_first import (
 from sparkmine.operators.selection import top_per_group
 from sparkmine.plans.output import write_table
 from sparkmine.session import run_folder
-from sparkmine.sources.catalog import planar_sets
 from sparkmine.sources.points import points_with_settings
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.vectors import usable_vectors, vector_rows
