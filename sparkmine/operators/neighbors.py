@@ -241,11 +241,6 @@ def neighbor_counts_by_coordinate(
         if level == MAX_LEVEL or straddling.where(large).isEmpty():
             parts.append(_tested(probes, fine, straddling, keys, level, d))
             break
-        if level == 0:
-            # Every level reads the coordinates again; materialise them once so
-            # the plans of later levels do not repeat their lineage.
-            fine = fine.checkpoint(eager=True)
-            probes = probes.checkpoint(eager=True)
         parts.append(_tested(probes, fine, straddling.where(~large), keys, level, d))
         level += 1
         children = _children(straddling.where(large), fine, keys, level, d)
