@@ -93,11 +93,11 @@ def _side(boxes: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
     )
 
 
-def _with_verdict(pairs: DataFrame, d: str) -> DataFrame:
+def _with_decision(pairs: DataFrame, d: str) -> DataFrame:
     """Add ``inside`` (every point pair within D) and ``outside`` (none) from the two boxes.
 
     The corner and edge distances use the same monotone double operations as
-    the point test, so the verdicts agree exactly with testing every pair.
+    the point test, so the decisions agree exactly with testing every pair.
     """
     reach_x = F.greatest(F.col("a_x1") - F.col("b_x0"), F.col("b_x1") - F.col("a_x0"))
     reach_y = F.greatest(F.col("a_y1") - F.col("b_y0"), F.col("b_y1") - F.col("a_y0"))
@@ -113,7 +113,7 @@ PAIR = ["a_i", "a_j", "b_i", "b_j", "a_size", "a_n", "b_size", "b_n", "inside",
 
 
 def _cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None) -> DataFrame:
-    """Pairs of non-empty grid cells within each other's 7x7 block, with verdicts.
+    """Pairs of non-empty grid cells within each other's 7x7 block, with decisions.
 
     ``a_*`` is the cell, ``b_*`` the one at offset ``(di, dj)``.
     """
@@ -122,7 +122,7 @@ def _cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None
         {"b_i": F.col("a_i") + F.col("di"), "b_j": F.col("a_j") + F.col("dj")}
     )
     pairs = a.join(_side(boxes, keys, "b"), [*keys, "b_i", "b_j"])
-    return _with_verdict(pairs, d).select(*keys, "di", "dj", *PAIR)
+    return _with_decision(pairs, d).select(*keys, "di", "dj", *PAIR)
 
 
 def _children(pairs: DataFrame, fine: DataFrame, keys: Sequence[str], level: int, d: str) -> DataFrame:
@@ -139,7 +139,7 @@ def _children(pairs: DataFrame, fine: DataFrame, keys: Sequence[str], level: int
     parents = pairs.select(*keys, F.col("a_i").alias("a_pi"), F.col("a_j").alias("a_pj"),
                            F.col("b_i").alias("b_pi"), F.col("b_j").alias("b_pj"))
     split = parents.join(side("a"), [*keys, "a_pi", "a_pj"]).join(side("b"), [*keys, "b_pi", "b_pj"])
-    return _with_verdict(split, d).select(*keys, *PAIR)
+    return _with_decision(split, d).select(*keys, *PAIR)
 
 
 def _coarse_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], d: str) -> DataFrame:
