@@ -30,7 +30,7 @@ CAPACITY = 2048
 END_ID = 0
 
 # Pieces of one length that are numbered together in one group.
-GROUP_PIECES = 50_000
+GROUP_PIECES = 5_000
 
 
 class Run(NamedTuple):

@@ -10,7 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.llm import fingerprints, packing, tokens
+from sparkmine.llm import fingerprints, near_duplicates, packing, quality, repeated_passages, tokens, toxicity
 from sparkmine.sources.tables import read_table
 
 
@@ -31,3 +31,23 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and its edited form, with their likeness."""
     return fingerprints.fingerprint_report(read_table(spark, tables_dir, "documents"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is of good quality, and whether it is accepted."""
+    return quality.quality_report(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is toxic, with its toxic passages."""
+    return toxicity.toxicity_report(*(read_table(spark, tables_dir, t) for t in ("documents", "labels")))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The component of documents that each belongs to when 85 % alike in four-word shingles link."""
+    return near_duplicates.near_duplicate_components(read_table(spark, tables_dir, "documents"), shingle=4, percent=85)
+
+
+def passages_kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What each document keeps when passages of 20 words and more stay only where they first occur."""
+    return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")

@@ -110,6 +110,14 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     return Words(data, starts, ends, np.searchsorted(starts, offsets))
 
 
+def range_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """A hash of each sequence hashes[first:last], in its order."""
+    up, down = _POWERS.upto(len(hashes) + 1)
+    sums = np.zeros(len(hashes) + 1, np.uint64)
+    np.cumsum(hashes * up[: len(hashes)], out=sums[1:])
+    return mix((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+
+
 def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     """Hashes of every run of ``size`` consecutive values (none when there are fewer)."""
     n = len(hashes) - size + 1
