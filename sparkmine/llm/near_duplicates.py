@@ -7,9 +7,9 @@ dealt into clusters:
 1. Documents with equal sets become one representative.
 2. Banded minimum hashes put similar representatives into common buckets. A pair at the
    threshold shares none of the 64 buckets with a chance below 1 in 100 million.
-3. In each bucket every member is compared with a pivot by a 512-bit sketch. Members close to
-   it join its cluster; members not surely alike in that go on to the next pivot. The sketch
-   distance is a metric, so no two similar documents can part ways.
+3. In each bucket every member is compared with a pivot by a 512-bit sketch and joins its
+   cluster unless it is far. If some are, they and all members that may resemble them go on
+   to another pivot. The sketch distance is a metric, so no two similar documents part ways.
 4. Each cluster is joined exactly by a signature tree. Clusters too large for one task are
    dealt to several, which share some members; what stays apart is then compared tile by tile.
 """
@@ -98,11 +98,11 @@ def _candidate_edges(sketches: DataFrame, percent: int) -> DataFrame | None:
     bits = sketches.select(F.col("rep").alias("a"), F.col("bits").alias("bits_a"))
     spread = math.sqrt(HASHES / 2 * (1 - percent / 100))
     alike = HASHES / 2 * (1 - percent / 100) + 6 * spread
-    left = sketches.select("rep", F.explode("bands").alias("bucket"))
+    left = sketches.select("rep", F.explode("bands").alias("bucket"), F.lit(True).alias("far"))
     edges = None
     while True:
-        pivots = left.groupBy("bucket").agg(F.min("rep").alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = write_table(left.join(pivots, "bucket").where("rep <> pivot"), "bucket_members")
+        pivots = left.groupBy("bucket").agg(F.min(F.when(F.col("far"), F.col("rep"))).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
+        members = write_table(left.drop("far").join(pivots, "bucket").where("rep <> pivot"), "bucket_members")
         if members.isEmpty():
             return edges
         pairs = members.select(F.col("rep").alias("a"), F.col("pivot").alias("b")).distinct()
@@ -111,8 +111,10 @@ def _candidate_edges(sketches: DataFrame, percent: int) -> DataFrame | None:
         near = write_table(pairs.join(bits, "a").join(other, "b").select("a", "b", differ.alias("differ")), "bucket_pairs")
         found = near.where(F.col("differ") <= FAR_BITS).select("a", "b")
         edges = found if edges is None else edges.unionByName(found)
-        open_ = near.where(F.col("differ") > FAR_BITS - alike).select(F.col("a").alias("rep"), F.col("b").alias("pivot"))
-        left = members.join(open_, ["rep", "pivot"]).select("rep", "bucket")
+        # A bucket goes on only if it has members outside the pivot's cluster; one of them is the next pivot.
+        unsure = near.where(F.col("differ") > FAR_BITS - alike).select(F.col("a").alias("rep"), F.col("b").alias("pivot"), (F.col("differ") > FAR_BITS).alias("far"))
+        rest = members.join(unsure, ["rep", "pivot"]).select("rep", "bucket", "far")
+        left = rest.join(rest.where("far").select("bucket").distinct(), "bucket", "left_semi")
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

@@ -26,7 +26,7 @@ from sparkmine.llm.words import mix, range_hashes, split_words, text_blocks, win
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 3
 BUCKET_BYTES = 4 << 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 
 _STRETCH = np.dtype([("id", "<i8"), ("text_key", "<i8"), ("start", "<i8"), ("windows", "<i8"), ("bytes", "<i8")])
 _ALIKE = np.uint64(0xA0761D6478BD642F)  # makes a second, independent hash of the same words
@@ -79,7 +79,7 @@ def _stretches(block: pa.RecordBatch, size: int, minimiser: int):
 
 
 def _packed(stretches: np.ndarray, text: bytes) -> bytes:
-    return zstandard.ZstdCompressor(level=3).compress(len(stretches).to_bytes(8, "little") + stretches.tobytes() + text)
+    return zstandard.ZstdCompressor(level=6).compress(len(stretches).to_bytes(8, "little") + stretches.tobytes() + text)
 
 
 def _unpacked(blob: bytes) -> tuple[np.ndarray, bytes]:
