@@ -10,7 +10,18 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sparkmine.llm import fingerprints, near_duplicates, packing, quality, repeated_passages, tokens, toxicity
+from sparkmine.llm import (
+    decontamination,
+    fingerprints,
+    near_duplicates,
+    packing,
+    pseudonyms,
+    quality,
+    repeated_passages,
+    similar_lines,
+    tokens,
+    toxicity,
+)
 from sparkmine.sources.tables import read_table
 
 
@@ -51,3 +62,23 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
 def passages_kept_once(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What each document keeps when passages of 20 words and more stay only where they first occur."""
     return repeated_passages.remove_repeated_passages(read_table(spark, tables_dir, "documents")).drop("kept_text")
+
+
+def documents_without_similar_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that resemble an earlier line of the corpus."""
+    return similar_lines.remove_similar_lines(read_table(spark, tables_dir, "documents")).select("doc_id", "text", "n_lines", "n_removed")
+
+
+def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with pseudonyms in place of personal numbers, addresses and dates.
+
+    The key comes from the setting ``sparkmine.pseudonym.key``; without it a fixed key is used,
+    which links values but keeps nothing secret.
+    """
+    key = spark.conf.get("sparkmine.pseudonym.key", "not a secret")
+    return pseudonyms.pseudonymise(read_table(spark, tables_dir, "documents"), key).select("doc_id", "text", "n_values")
+
+
+def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold benchmark items, also with other numbers or names."""
+    return decontamination.contaminated_documents(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))

@@ -1,62 +1,115 @@
-"""Removal of lines that resemble an earlier line: an exact set-similarity join in DataFrames.
+"""Removal of lines that resemble an earlier line: an exact set-similarity join.
 
-A line is the set of its lower-cased words. Words are ordered from rare to frequent; two
+A line is the set of its words. Words are ordered from rare to frequent in the corpus; two
 sets as similar as asked for must then share at least SHARED of their first few words (the
 prefix filter), at places and with sizes that leave room for the overlap. The few pairs that
 pass are verified on their words, and the later line goes.
 
-Repeated lines are folded before any shuffle of words. Among many variants of one line most
-resemble the first, so lines meet the first of their neighbours before they meet the others,
-and only those still without a match go on.
+Lines with equal sets are folded before words are shuffled. Among many variants of one line
+most resemble the first, so lines meet the first of their neighbours before they meet the
+others, and only those still without a match go on.
 """
 
 from __future__ import annotations
 
+import string
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from sparkmine.llm.words import Words, mix, split_words, text_blocks
 from sparkmine.plans.output import write_table
 
 PERCENT = 80
 LEAST_WORDS = 5
 SHARED = 3
 
-# Words counted as frequent; the rest are rare, the longer the rarer.
-FREQUENT_WORDS = 50
+# Word frequencies are counted in a table of fixed size; words that share a cell count together.
+FREQUENCY_BITS = 20
+FREQUENCY_PARTS = 64
 
 
 def _words(line: Column) -> Column:
-    return F.array_distinct(F.filter(F.split(F.translate(F.lower(line), "\t\r", "  "), " "), lambda w: w != ""))
+    lowered = F.translate(line, string.ascii_uppercase + "\t\r\x0b\x0c", string.ascii_lowercase + "    ")
+    return F.array_remove(F.array_distinct(F.split(lowered, " ")), "")
+
+
+def _cells(hashes: np.ndarray) -> np.ndarray:
+    return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
 
 
-def _lines(documents: DataFrame) -> DataFrame:
-    return documents.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+def _frequencies(texts: DataFrame) -> np.ndarray:
+    """How often the words of each cell occur in the corpus."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(1 << FREQUENCY_BITS, np.int64)
+        for block in text_blocks(batches):
+            totals += np.bincount(_cells(split_words(block["text"], lower=True).hashes()), minlength=len(totals))
+        parts = [p.tobytes() for p in np.split(totals, FREQUENCY_PARTS)]
+        yield pa.RecordBatch.from_arrays([pa.array(range(FREQUENCY_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-def _needed(size: Column, percent: int) -> Column:
-    """The least overlap of a set of this size with any similar one."""
-    return F.ceil(size * percent / 100)
+    def add(table: pa.Table) -> pa.Table:
+        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
+        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
 
+    schema = "part int, counts binary"
+    rows = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
+    if not rows:
+        return np.zeros(1 << FREQUENCY_BITS, np.int64)
+    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["part"])])
 
-def _frequent_words(documents: DataFrame) -> list[str]:
-    """The most frequent words of the corpus, rising in frequency."""
-    words = documents.select(F.explode(F.split(F.lower("text"), "[ \n\t\r]+")).alias("word")).where("word <> ''")
-    top = words.agg(F.expr(f"approx_top_k(word, {FREQUENT_WORDS}, {20 * FREQUENT_WORDS})").alias("top")).first().top or []
-    return [r["item"] for r in reversed(top)]
 
+def _line_of_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each word its line's number in the block; for each line its document and its number there."""
+    feeds = np.flatnonzero(words.data == 0x0A)
+    document = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+    # A line's number in its document is the number of line feeds between the document's start and the word.
+    number = np.searchsorted(feeds, words.starts) - np.searchsorted(feeds, words.documents[document])
+    new = np.ones(len(number), bool)
+    new[1:] = (number[1:] != number[:-1]) | (document[1:] != document[:-1])
+    return np.cumsum(new) - 1, document[new], number[new]
 
-def _prefixes(documents: DataFrame, frequent: list[str], percent: int) -> DataFrame:
-    """Distinct (token, line key, size, place in the order) of the rarest words of every line."""
-    common = F.array(*map(F.lit, frequent)).cast("array<string>")
-    lines = _lines(documents).select("doc_id", F.xxhash64("line").alias("key"), _words(F.col("line")).alias("words")).where(F.size("words") >= LEAST_WORDS)
-    # Longer words sort first; frequent ones come after all others, the most frequent last.
-    rare = F.transform(F.array_except("words", common), lambda w: F.shiftright(F.xxhash64(w), 8).bitwiseAND(F.lit(2**55 - 1)) - F.least(F.length(w), F.lit(120)) * F.lit(2**55))
-    last = F.transform(F.array_intersect(common, "words"), lambda w, i: F.lit(2**62) + F.array_position(common, w))
-    size = F.size("words")
-    order = F.concat(F.array_sort(rare), last)
-    first = F.slice(order, F.lit(1), (size - _needed(size, percent) + SHARED).cast("int"))
-    tokens = lines.select("key", "doc_id", size.alias("size"), F.posexplode(first).alias("place", "token"))
-    return tokens.groupBy("token", "key", "size", "place").agg(F.min("doc_id").alias("doc_id"))
+
+def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
+    """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words.
+
+    The rarest words are null where an earlier line of the block has the same set.
+    """
+    frequencies = _frequencies(texts)
+
+    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches):
+            words = split_words(block["text"], lower=True)
+            if not len(words.starts):
+                continue
+            hashes = words.hashes()
+            line, document, number = _line_of_words(words)
+            order = np.lexsort((hashes, frequencies[_cells(hashes)], line))
+            hashes, line = hashes[order], line[order]
+            new = np.ones(len(line), bool)
+            new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
+            hashes, line = hashes[new], line[new]
+            sizes = np.bincount(line, minlength=len(document))
+            starts = np.cumsum(sizes) - sizes
+            keys = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), starts).view(np.int64) for salt in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)]
+            first = np.zeros(len(sizes), bool)
+            first[np.unique(keys[0], return_index=True)[1]] = True
+            long = sizes >= LEAST_WORDS
+            prefix = np.where(first & long, sizes - -(-sizes * percent // 100) + SHARED, 0)
+            chosen = np.arange(len(line)) - starts[line] < prefix[line]
+            offsets = pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32())
+            rarest = pa.ListArray.from_arrays(offsets, pa.array(hashes[chosen].view(np.int64)))
+            table = pa.RecordBatch.from_arrays(
+                [block["doc_id"].take(pa.array(document)), pa.array(number, pa.int32()), *map(pa.array, keys), pa.array(sizes, pa.int32()), rarest],
+                ["doc_id", "line_no", "key", "key2", "size", "rarest"],
+            )
+            yield table.filter(pa.array(long))
+
+    return write_table(texts.mapInArrow(lines, "doc_id long, line_no int, key long, key2 long, size int, rarest array<long>"), "line_sets")
 
 
 def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
@@ -88,34 +141,43 @@ def _similar(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, percent:
 def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Drop every line that resembles an earlier one; adds ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed. Two lines are alike when 100 * shared words >= percent * all words
-    of both; earlier means in a document with a smaller doc_id or further up in the same one.
-    Lines with fewer than LEAST_WORDS distinct words stay: their likeness says little. Other
-    columns pass through, and columns named n_lines or n_removed are replaced. Null texts stay
-    null with 0 lines; rows without a doc_id stay as they are; rows that share one are treated
-    alike.
+    Lines end at a line feed, and A-Z count as a-z. Two lines are alike when 100 * shared words
+    >= percent * all words of both; earlier means in a document with a smaller doc_id or further
+    up in the same one. Lines with fewer than LEAST_WORDS distinct words stay: their likeness
+    says little. Other columns pass through, and columns named n_lines or n_removed are
+    replaced. Null texts stay null with 0 lines; rows without a doc_id stay as they are; rows
+    that share one are treated alike.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    marks = write_table(
-        _lines(texts).select("doc_id", "line_no", F.xxhash64("line").alias("key"), F.xxhash64(F.lit("second"), "line").alias("key2"), (F.size(_words(F.col("line"))) >= LEAST_WORDS).alias("long")).where("long").drop("long"),
-        "line_keys",
-    )
-    firsts = write_table(marks.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
-    prefixes = write_table(_prefixes(texts, _frequent_words(texts), percent), "line_prefixes")
-    leaders = prefixes.groupBy("token").agg(F.min(F.struct("doc_id", "key", "size", "place")).alias("first"), F.count("*").alias("n")).where("n > 1")
-    shared = prefixes.join(leaders.select("token"), "token", "left_semi")
-    near_first = _similar(_candidates(prefixes, leaders.select("token", "first.*"), percent), firsts, texts, percent)
-    near_first = write_table(near_first, "similar_lines")
+    sets = _line_sets(texts, percent)
+    firsts = write_table(sets.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
+    rarest = sets.where(F.size("rarest") > 0).groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
+    prefixes = rarest.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token"))
+    prefixes = write_table(prefixes, "line_prefixes")
+    leaders = write_table(prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1"), "word_leaders")
+    shared = write_table(prefixes.join(leaders, "token"), "shared_prefixes")
+    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent), firsts, texts, percent), "similar_lines")
     rest = shared.join(near_first, "key", "left_anti")
     near_others = _similar(_candidates(rest, shared, percent), firsts, texts, percent)
     similar = near_first.unionByName(near_others).distinct().withColumn("similar", F.lit(True))
-    repeated = marks.join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"]).join(similar, "key", "left")
-    gone = repeated.where("similar or doc_id <> first_doc or line_no <> first_line").groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
-    lines = F.split("text", "\n")
-    kept = F.filter(lines, lambda line, i: ~F.array_contains("gone_lines", i))
+    repeated = sets.select("doc_id", "line_no", "key", "key2").join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"])
+    gone = repeated.join(similar, "key", "left").where("similar or doc_id <> first_doc or line_no <> first_line")
+    gone = gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    return documents.select(columns).join(gone, "doc_id", "left").select(
-        *(F.when(F.col("gone_lines").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in columns),
-        F.coalesce(F.size(lines), F.lit(0)).alias("n_lines"),
-        F.coalesce(F.size("gone_lines"), F.lit(0)).alias("n_removed"),
-    )
+    schema = T.StructType([*documents.select(columns).schema, T.StructField("n_lines", T.IntegerType()), T.StructField("n_removed", T.IntegerType())])
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, counts, removed = [], [], []
+            for text, numbers in zip(batch["text"].to_pylist(), batch["gone_lines"].to_pylist()):
+                counts.append(0 if text is None else text.count("\n") + 1)
+                removed.append(len(numbers or ()))
+                if numbers:
+                    numbers = set(numbers)
+                    text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in numbers])
+                texts.append(text)
+            found = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns]
+            yield pa.RecordBatch.from_arrays([*found, pa.array(counts, pa.int32()), pa.array(removed, pa.int32())], [*columns, "n_lines", "n_removed"])
+
+    gone = gone.withColumnRenamed("doc_id", "gone_doc")
+    return documents.select(columns).join(gone, F.col("doc_id") == F.col("gone_doc"), "left").drop("gone_doc").mapInArrow(keep, schema)

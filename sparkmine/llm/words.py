@@ -60,13 +60,15 @@ class Words:
     """The words of a block of documents.
 
     ``data`` holds the block's text bytes, ``starts`` and ``ends`` the byte range
-    of every word, and words ``first[d]`` to ``first[d + 1]`` are those of document d.
+    of every word, ``documents`` where each document starts, and words ``first[d]`` to
+    ``first[d + 1]`` are those of document d.
     """
 
     data: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     first: np.ndarray
+    documents: np.ndarray
 
     def hashes(self) -> np.ndarray:
         """One 64-bit hash for each word, from its bytes alone."""
@@ -107,7 +109,7 @@ def split_words(column: pa.Array, lower: bool = False) -> Words:
     after[:-1] = ~inside[1:]
     starts = np.flatnonzero(inside & (before | edge[:-1]))
     ends = np.flatnonzero(inside & (after | edge[1:])) + 1
-    return Words(data, starts, ends, np.searchsorted(starts, offsets))
+    return Words(data, starts, ends, np.searchsorted(starts, offsets), offsets[:-1])
 
 
 def range_hashes(hashes: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
