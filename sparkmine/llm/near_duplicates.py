@@ -151,7 +151,8 @@ def _tree_links(members: DataFrame, documents: DataFrame, shingle: int, percent:
             np.minimum.at(first, labels, reps[order])
             yield pa.RecordBatch.from_arrays([pa.array(reps[order]), pa.array(first[labels])], ["a", "b"])
 
-    joined = texts.join(members, "rep").select("task", "rep", "known", "text")
+    # Members grow with the corpus, so they are never broadcast.
+    joined = texts.join(members.hint("merge"), "rep").select("task", "rep", "known", "text")
     return joined.repartition("task").sortWithinPartitions("task").mapInArrow(link, "a long, b long")
 
 
