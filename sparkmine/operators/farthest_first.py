@@ -89,7 +89,7 @@ def _literal_centers(centers: list[tuple], member: T.StructType) -> Column:
     return F.array(*[
         F.struct(*[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(center, member.fields)])
         for center in centers
-    ])
+    ]).cast(T.ArrayType(member))
 
 
 def farthest_first(

@@ -45,7 +45,7 @@ def reservoir_size() -> Column:
 def sticky_rate() -> Column:
     """Admission probability r / n with r = ln(1/(delta*phi)) / epsilon."""
     r = F.log(F.lit(1.0) / (F.col("delta") * F.col("phi"))) / F.col("epsilon")
-    return r / F.col("n_items")
+    return F.try_divide(r, F.col("n_items"))
 
 
 def item_counts(occ: DataFrame, keys: Sequence[str]) -> DataFrame:

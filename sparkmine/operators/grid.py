@@ -54,8 +54,8 @@ def cell_neighborhoods(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
     own = (F.col("di") == 0) & (F.col("dj") == 0)
     spread = spread.select(
         *keys,
-        (F.col("cell_i") + F.col("di")).alias("cell_i"),
-        (F.col("cell_j") + F.col("dj")).alias("cell_j"),
+        F.try_add("cell_i", "di").alias("cell_i"),
+        F.try_add("cell_j", "dj").alias("cell_j"),
         F.when(own, F.col("size")).alias("own_size"),
         F.when(near, F.col("size")).alias("near_size"),
         F.col("size").alias("far_size"),

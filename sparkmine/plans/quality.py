@@ -113,7 +113,7 @@ def item_stream_quality_table(spark: SparkSession, tables_dir: str) -> DataFrame
         (zero("n_records") - zero("n_positions")).alias("repeated_records"),
         zero("invalid_positions").alias("invalid_positions"),
         F.col("max_seq").cast("long").alias("max_seq"),
-        (F.col("max_seq") + 1 - zero("n_positions")).alias("missing_positions"),
+        F.coalesce(F.col("max_seq") + 1 - zero("n_positions"), F.lit(0)).cast("long").alias("missing_positions"),
         zero("late_positions").alias("late_positions"),
     )
 

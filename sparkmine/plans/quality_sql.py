@@ -48,7 +48,7 @@ raw AS (SELECT stream_id, count(*) AS n_records FROM item_events GROUP BY stream
 SELECT s.stream_id, coalesce(r.n_records, 0) AS n_records, coalesce(p.n_positions, 0) AS n_positions,
        coalesce(r.n_records, 0) - coalesce(p.n_positions, 0) AS repeated_records,
        coalesce(p.invalid_positions, 0) AS invalid_positions, p.max_seq,
-       p.max_seq + 1 - coalesce(p.n_positions, 0) AS missing_positions,
+       coalesce(p.max_seq + 1 - p.n_positions, 0) AS missing_positions,
        coalesce(l.late_positions, 0) AS late_positions
 FROM item_streams s LEFT JOIN raw r USING (stream_id) LEFT JOIN per_stream p USING (stream_id)
 LEFT JOIN lates l USING (stream_id)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.geometry import is_finite
+from sparkmine.functions.parsing import decimal_field
 from sparkmine.sources.catalog import bounded_broadcast, planar_sets
 
 
@@ -39,7 +40,7 @@ def event_points(events: DataFrame) -> DataFrame:
     and repeated event ids are separate points. Rows without two finite
     coordinates are left out.
     """
-    y = F.get_json_object(F.col("props"), "$.k").try_cast("double")
+    y = decimal_field(F.get_json_object(F.col("props"), "$.k"))
     return (
         events.select("event_id", F.col("value").cast("double").alias("x"), y.alias("y"))
         .where(is_finite("x") & is_finite("y"))

@@ -107,7 +107,7 @@ class ItemEventIngest:
         """The latest Misra-Gries summary of every stream (from batches < ``before`` if given)."""
         raw = self.log.read("summary", SUMMARY, before=before)
         latest = raw.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id"))
-        return raw.join(latest, ["stream_id", "batch_id"]).drop("batch_id")
+        return raw.join(latest, ["stream_id", "batch_id"]).where(F.col("item").isNotNull()).drop("batch_id")
 
     # ------------------------------------------------------------- one batch
     def _usable_blocks(self, batch_id: int) -> DataFrame:
@@ -190,7 +190,10 @@ class ItemEventIngest:
             fq.item_counts(certain, ["stream_id"]).withColumnRenamed("freq", "est_freq")
         )
         totals = merged.groupBy("stream_id", "item").agg(F.sum("est_freq").alias("freq"))
-        log.write(fq.misra_gries(totals, self.settings, ["stream_id"]), "summary", batch_id)
+        summary = fq.misra_gries(totals, self.settings, ["stream_id"])
+        # A row without an item marks the batch even where every counter cancels out.
+        marks = self.settings.select("stream_id", F.lit(None).cast("long").alias("item"), F.lit(0).cast("long").alias("est_freq"))
+        log.write(summary.select(*marks.columns).unionByName(marks), "summary", batch_id)
 
     # ----------------------------------------------------------------- run
     def run(self, stream: DataFrame, checkpoint: str) -> None:

@@ -11,6 +11,8 @@ index, so the report reads like a run over the first n arrivals.
 
 from __future__ import annotations
 
+import time
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -77,21 +79,32 @@ class LiveArrivals:
         )
         return short.limit(1).count() == 0
 
-    def run(self, stream: DataFrame, poll_seconds: float = 1.0) -> None:
-        """Process the feed until every stream is full or nothing new arrives."""
+    def run(self, stream: DataFrame, poll_seconds: float = 1.0, idle_seconds: float = 60.0) -> None:
+        """Process the feed until every stream is full, or no batch came for ``idle_seconds``.
+
+        A pause shorter than that does not end the run, and a feed that goes on after the last
+        stream is full does not prolong it.
+        """
+        self.last_batch, self.done = time.monotonic(), False
+
+        def process(batch: DataFrame, batch_id: int) -> None:
+            if not self.done:
+                self.process(batch, batch_id)
+                self.done = self.full()
+            self.last_batch = time.monotonic()
+
         query = (
-            stream.writeStream.foreachBatch(self.process)
+            stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
             .trigger(processingTime=f"{poll_seconds} seconds")
             .start()
         )
         try:
-            seen = -1
-            while query.isActive:
-                query.processAllAvailable()
-                count = self.arrivals().count()
-                if self.full() or count == seen:
+            while not self.done:
+                if query.awaitTermination(min(poll_seconds, 0.5)):
+                    break
+                waiting = query.status["isTriggerActive"] or query.status["isDataAvailable"]
+                if not waiting and time.monotonic() - self.last_batch > idle_seconds:
                     break
-                seen = count
         finally:
             query.stop()

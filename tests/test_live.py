@@ -38,7 +38,7 @@ def test_first_arrivals_match_brute_force(spark, data_root):
     settings = stream_settings(read_table(spark, source, "item_streams")).cache()
     stream = spark.readStream.schema(spark.read.parquet(feed).schema).option("maxFilesPerTrigger", 1).parquet(feed)
     live = LiveArrivals(spark, tempfile.mkdtemp(prefix="live-"), settings)
-    live.run(stream, poll_seconds=0.5)
+    live.run(stream, poll_seconds=0.5, idle_seconds=5)
     got = {(r.stream_id, r.seq): (r.arrival, r.item) for r in live.arrivals().collect()}
 
     limits = {r.stream_id: r.n_items for r in settings.collect()}
