@@ -1,135 +1,82 @@
 """Removal of lines that resemble an earlier line: an exact set-similarity join.
 
-A line is the set of its words. Words are ordered from rare to frequent in the corpus; two
-sets as similar as asked for must then share at least SHARED of their first few words (the
-prefix filter), at places and with sizes that leave room for the overlap. The few pairs that
-pass are verified on their words, and the later line goes.
+A line is the set of its words. Words are ordered from rare to frequent, where longer words
+count as rarer; two sets as similar as asked for must then share at least SHARED of their first
+few words (the prefix filter), at places and with sizes that leave room for the overlap. The
+few pairs that pass are verified on their words, and the later line goes.
 
 Lines with equal sets are folded before words are shuffled. Among many variants of one line
 most resemble the first, so lines meet the first of their neighbours before they meet the
-others, and only those still without a match go on.
+others, and only those still without a match go on. In that second step a word that many lines
+share is left out where a line's other words suffice to find its matches.
+
+Only DataFrame functions run.
 """
 
 from __future__ import annotations
 
-import string
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from sparkmine.llm.words import Words, mix, split_words, text_blocks
 from sparkmine.plans.output import write_table
+from sparkmine.sources.catalog import bounded_broadcast
 
 PERCENT = 80
 LEAST_WORDS = 5
 SHARED = 3
 
-# Word frequencies are counted in a table of fixed size; words that share a cell count together.
-FREQUENCY_BITS = 20
-FREQUENCY_PARTS = 64
-
-
-def _words(line: Column) -> Column:
-    lowered = F.translate(line, string.ascii_uppercase + "\t\r\x0b\x0c", string.ascii_lowercase + "    ")
-    return F.array_remove(F.array_distinct(F.split(lowered, " ")), "")
-
-
-def _cells(hashes: np.ndarray) -> np.ndarray:
-    return (hashes >> np.uint64(64 - FREQUENCY_BITS)).astype(np.int64)
+# A word at the start of more lines than this is left out where possible.
+COMMON = 2000
 
 
-def _frequencies(texts: DataFrame) -> np.ndarray:
-    """How often the words of each cell occur in the corpus."""
+def _plain(text: Column) -> Column:
+    """Lower case, with spaces for all other white space but line feeds."""
+    for mark in "\t\r\x0b\x0c":
+        text = F.replace(text, F.lit(mark), F.lit(" "))
+    return F.lower(text)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(1 << FREQUENCY_BITS, np.int64)
-        for block in text_blocks(batches):
-            totals += np.bincount(_cells(split_words(block["text"], lower=True).hashes()), minlength=len(totals))
-        parts = [p.tobytes() for p in np.split(totals, FREQUENCY_PARTS)]
-        yield pa.RecordBatch.from_arrays([pa.array(range(FREQUENCY_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in table["counts"])
-        return pa.table({"part": table["part"][:1], "counts": pa.array([total.tobytes()], pa.binary())})
+def _rank(word: Column) -> Column:
+    """A hash of the word that is smaller the longer the word is."""
+    return F.shiftrightunsigned(F.xxhash64(word), 7) - F.least(F.octet_length(word), F.lit(63)) * F.lit(2**57)
 
-    schema = "part int, counts binary"
-    rows = texts.select("text").mapInArrow(count, schema).groupBy("part").applyInArrow(add, schema).collect()
-    if not rows:
-        return np.zeros(1 << FREQUENCY_BITS, np.int64)
-    return np.concatenate([np.frombuffer(r["counts"], np.int64) for r in sorted(rows, key=lambda r: r["part"])])
 
-
-def _line_of_words(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each word its line's number in the block; for each line its document and its number there."""
-    feeds = np.flatnonzero(words.data == 0x0A)
-    document = np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
-    # A line's number in its document is the number of line feeds between the document's start and the word.
-    number = np.searchsorted(feeds, words.starts) - np.searchsorted(feeds, words.documents[document])
-    new = np.ones(len(number), bool)
-    new[1:] = (number[1:] != number[:-1]) | (document[1:] != document[:-1])
-    return np.cumsum(new) - 1, document[new], number[new]
+def _ranks(line: Column) -> Column:
+    """The distinct words of a plain line as ranks, the rarest first."""
+    return F.sort_array(F.array_remove(F.array_distinct(F.transform(F.split(line, " "), _rank)), _rank(F.lit(""))))
 
 
 def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
-    """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words.
-
-    The rarest words are null where an earlier line of the block has the same set.
-    """
-    frequencies = _frequencies(texts)
-
-    def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
-            words = split_words(block["text"], lower=True)
-            if not len(words.starts):
-                continue
-            hashes = words.hashes()
-            line, document, number = _line_of_words(words)
-            order = np.lexsort((hashes, frequencies[_cells(hashes)], line))
-            hashes, line = hashes[order], line[order]
-            new = np.ones(len(line), bool)
-            new[1:] = (hashes[1:] != hashes[:-1]) | (line[1:] != line[:-1])
-            hashes, line = hashes[new], line[new]
-            sizes = np.bincount(line, minlength=len(document))
-            starts = np.cumsum(sizes) - sizes
-            keys = [np.add.reduceat(mix(hashes ^ np.uint64(salt)), starts).view(np.int64) for salt in (0x2545F4914F6CDD1D, 0x9E6C63D0876A9A47)]
-            first = np.zeros(len(sizes), bool)
-            first[np.unique(keys[0], return_index=True)[1]] = True
-            long = sizes >= LEAST_WORDS
-            prefix = np.where(first & long, sizes - -(-sizes * percent // 100) + SHARED, 0)
-            chosen = np.arange(len(line)) - starts[line] < prefix[line]
-            offsets = pa.array(np.concatenate([[0], np.cumsum(prefix)]), pa.int32())
-            rarest = pa.ListArray.from_arrays(offsets, pa.array(hashes[chosen].view(np.int64)))
-            table = pa.RecordBatch.from_arrays(
-                [block["doc_id"].take(pa.array(document)), pa.array(number, pa.int32()), *map(pa.array, keys), pa.array(sizes, pa.int32()), rarest],
-                ["doc_id", "line_no", "key", "key2", "size", "rarest"],
-            )
-            yield table.filter(pa.array(long))
-
-    return write_table(texts.mapInArrow(lines, "doc_id long, line_no int, key long, key2 long, size int, rarest array<long>"), "line_sets")
-
-
-def _candidates(left: DataFrame, right: DataFrame, percent: int) -> DataFrame:
-    """Pairs of line keys that share enough of their rarest words to be similar."""
+    """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words."""
+    lines = texts.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
+    sets = lines.select("doc_id", "line_no", _ranks(F.col("line")).alias("words"))
+    size = F.size("words")
+    first = F.when(size >= LEAST_WORDS, size - F.ceil(size * percent / 100) + SHARED).otherwise(0).cast("int")
+    return write_table(
+        sets.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), size.alias("size"), F.slice("words", F.lit(1), first).alias("rarest")),
+        "line_sets",
+    )
+
+
+def _candidates(left: DataFrame, right: DataFrame, percent: int, shared: Column) -> DataFrame:
+    """Pairs of a line and one that is not in a later document, sharing enough of their rarest words."""
     a, b = left.alias("a"), right.alias("b")
-    sizes = F.col("a.size") + F.col("b.size")
-    overlap = F.ceil(sizes * percent / (100 + percent))
+    overlap = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
     room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
-    fits = (F.col("a.key") != F.col("b.key")) & (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (room >= overlap)
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & fits).select(F.col("a.key").alias("key"), F.col("b.key").alias("other"))
-    return pairs.groupBy("key", "other").count().where(F.col("count") >= SHARED).select("key", "other")
+    alike = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (room >= overlap)
+    fits = (F.col("a.key") != F.col("b.key")) & (F.col("b.doc_id") <= F.col("a.doc_id")) & alike
+    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & fits)
+    return pairs.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other")).agg(F.count("*").alias("n"), F.min(shared).alias("least")).where("n >= least").select("key", "other")
 
 
-def _similar(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     """Verify pairs on the words of their lines; return the keys of the later lines."""
     keys = write_table(pairs, "line_pairs")
     wanted = keys.select("key").unionByName(keys.select(F.col("other").alias("key"))).distinct().join(firsts, "key")
-    numbers = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("line_no", "key")).alias("wanted"))
-    found = documents.select("doc_id", F.split("text", "\n").alias("lines")).join(numbers, "doc_id").select("doc_id", "lines", F.explode("wanted").alias("w"))
-    words = write_table(found.select("w.key", "doc_id", "w.line_no", _words(F.col("lines")[F.col("w.line_no")]).alias("words")), "line_words")
+    numbers = write_table(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted_lines")
+    found = texts.join(bounded_broadcast(numbers), "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    found = found.where(F.array_contains("wanted", F.col("line_no"))).select("doc_id", "line_no", _ranks(_plain(F.col("line"))).alias("words"))
+    words = write_table(found.withColumn("key", F.xxhash64("words")), "line_words")
     a, b = words.alias("a"), words.alias("b")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     alike = 100 * shared >= percent * (F.size("a.words") + F.size("b.words") - shared)
@@ -141,43 +88,41 @@ def _similar(pairs: DataFrame, firsts: DataFrame, documents: DataFrame, percent:
 def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """Drop every line that resembles an earlier one; adds ``n_lines`` and ``n_removed``.
 
-    Lines end at a line feed, and A-Z count as a-z. Two lines are alike when 100 * shared words
-    >= percent * all words of both; earlier means in a document with a smaller doc_id or further
-    up in the same one. Lines with fewer than LEAST_WORDS distinct words stay: their likeness
-    says little. Other columns pass through, and columns named n_lines or n_removed are
+    Lines end at a line feed, and case does not count. Two lines are alike when 100 * shared
+    words >= percent * all words of both; earlier means in a document with a smaller doc_id or
+    further up in the same one. Lines with fewer than LEAST_WORDS distinct words stay: their
+    likeness says little. Other columns pass through, and columns named n_lines or n_removed are
     replaced. Null texts stay null with 0 lines; rows without a doc_id stay as they are; rows
     that share one are treated alike.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     sets = _line_sets(texts, percent)
-    firsts = write_table(sets.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
-    rarest = sets.where(F.size("rarest") > 0).groupBy("key").agg(F.min("doc_id").alias("doc_id"), F.first("size").alias("size"), F.first("rarest").alias("rarest"))
-    prefixes = rarest.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token"))
-    prefixes = write_table(prefixes, "line_prefixes")
-    leaders = write_table(prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1"), "word_leaders")
+    long = sets.where(F.col("size") >= LEAST_WORDS)
+    firsts = write_table(long.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
+    distinct = long.join(firsts, ["key", "key2", "doc_id", "line_no"], "left_semi")
+    prefixes = write_table(distinct.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token")), "line_prefixes")
+    leaders = prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = write_table(prefixes.join(leaders, "token"), "shared_prefixes")
-    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent), firsts, texts, percent), "similar_lines")
-    rest = shared.join(near_first, "key", "left_anti")
-    near_others = _similar(_candidates(rest, shared, percent), firsts, texts, percent)
+    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(SHARED)), firsts, texts, percent), "similar_lines")
+
+    # A match shares SHARED words; a line with fewer common ones shares another with it.
+    common = F.count(F.when(F.col("n") > COMMON, 1)).over(Window.partitionBy("key"))
+    marked = shared.withColumn("common", common).where((F.col("n") <= COMMON) | (F.col("common") >= SHARED))
+    left_out = F.least(*(F.when(F.col(f"{side}.common") < SHARED, F.col(f"{side}.common")).otherwise(SHARED - 1) for side in "ab"))
+    rest = marked.join(near_first, "key", "left_anti")
+    near_others = _similar(_candidates(rest, marked, percent, SHARED - left_out), firsts, texts, percent)
+
     similar = near_first.unionByName(near_others).distinct().withColumn("similar", F.lit(True))
-    repeated = sets.select("doc_id", "line_no", "key", "key2").join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"])
-    gone = repeated.join(similar, "key", "left").where("similar or doc_id <> first_doc or line_no <> first_line")
-    gone = gone.groupBy("doc_id").agg(F.collect_set("line_no").alias("gone_lines"))
+    lines = sets.join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"], "left").join(similar, "key", "left")
+    gone = F.coalesce(F.col("similar") | (F.col("doc_id") != F.col("first_doc")) | (F.col("line_no") != F.col("first_line")), F.lit(False))
+    marks = lines.select("doc_id", "line_no", gone.cast("int").alias("gone")).repartition("doc_id").groupBy("doc_id", "line_no").agg(F.max("gone").alias("gone"))
+    marks = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(2 * F.col("line_no") + F.col("gone"))).alias("marks"), F.sum("gone").cast("int").alias("n_gone")).where("n_gone > 0")
+
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    schema = T.StructType([*documents.select(columns).schema, T.StructField("n_lines", T.IntegerType()), T.StructField("n_removed", T.IntegerType())])
-
-    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, counts, removed = [], [], []
-            for text, numbers in zip(batch["text"].to_pylist(), batch["gone_lines"].to_pylist()):
-                counts.append(0 if text is None else text.count("\n") + 1)
-                removed.append(len(numbers or ()))
-                if numbers:
-                    numbers = set(numbers)
-                    text = "\n".join([line for i, line in enumerate(text.split("\n")) if i not in numbers])
-                texts.append(text)
-            found = [pa.array(texts, pa.string()) if c == "text" else batch[c] for c in columns]
-            yield pa.RecordBatch.from_arrays([*found, pa.array(counts, pa.int32()), pa.array(removed, pa.int32())], [*columns, "n_lines", "n_removed"])
-
-    gone = gone.withColumnRenamed("doc_id", "gone_doc")
-    return documents.select(columns).join(gone, F.col("doc_id") == F.col("gone_doc"), "left").drop("gone_doc").mapInArrow(keep, schema)
+    kept = F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.when(mark % 2 == 0, line))
+    found = documents.select(columns).join(marks.withColumnRenamed("doc_id", "marked_doc"), F.col("doc_id") == F.col("marked_doc"), "left")
+    return found.select(
+        *(F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in columns),
+        F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).alias("n_lines"),
+        F.coalesce("n_gone", F.lit(0)).alias("n_removed"),
+    )
