@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sparkmine.operators.grid import assign_cells, cell_counts, cell_neighborhoods
 from sparkmine.plans import events
 from sparkmine.plans.quality import item_stream_quality_table
+from sparkmine.sources.catalog import bounded_broadcast
 from sparkmine.sources.points import event_points
 from sparkmine.streaming.ingest import ItemEventIngest
 
@@ -56,3 +57,10 @@ def test_stream_without_records_misses_nothing(spark, data_root):
     spark.read.parquet(f"{data_root}/sf0.001/item_streams.parquet").write.parquet(f"{folder}/item_streams.parquet")
     rows = item_stream_quality_table(spark, folder).collect()
     assert rows and {(r.n_records, r.max_seq, r.missing_positions) for r in rows} == {(0, None, 0)}
+
+
+def test_wide_rows_are_not_broadcast(spark):
+    vectors = spark.range(100).selectExpr("id", "array_repeat(cast(id as double), 500) as vector")
+    plans = [bounded_broadcast(vectors, max_bytes=b)._jdf.queryExecution().logical().toString() for b in (1 << 10, 1 << 20)]
+    assert ["broadcast" in p for p in plans] == [False, True]
+    assert bounded_broadcast(vectors.limit(0)).count() == 0
