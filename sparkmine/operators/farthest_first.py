@@ -39,9 +39,10 @@ from pyspark.sql import types as T
 
 from sparkmine.functions.geometry import col_, planar_distance, vector_distance
 from sparkmine.session import checkpoint_root
+from sparkmine.sources.catalog import bounded_broadcast
 
-# Centers are broadcast by hint while the centers table has at most this many
-# rows (groups times centers); beyond it the planner chooses the join.
+# The new centers of a step, one for each group, are broadcast by hint while there
+# are at most this many groups; beyond it the planner chooses the join.
 MAX_BROADCAST_CENTERS = 1_000_000
 # The traversal state is checkpointed (reliably) after this many steps.
 CHECKPOINT_EVERY = 10
@@ -264,10 +265,7 @@ def nearest_center(points: DataFrame, centers: DataFrame, keys: Sequence[str], m
     """
     keys = list(keys)
     if keys:
-        table = centers_array(centers, keys, metric)
-        if centers.count() <= MAX_BROADCAST_CENTERS:
-            table = F.broadcast(table)
-        with_centers = points.join(table, keys)
+        with_centers = points.join(bounded_broadcast(centers_array(centers, keys, metric)), keys)
     else:
         member = centers.select("center_rank", *metric.coords)
         rows = [tuple(r) for r in member.collect()]
