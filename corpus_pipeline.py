@@ -30,7 +30,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def drop_similar_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep each line only where it or one like it first occurs; drop documents left without text."""
-    kept = remove_similar_lines(docs).where("n_removed = 0 or trim(text) <> ''")
+    kept = remove_similar_lines(docs).where((F.col("n_removed") == 0) | F.col("text").rlike(r"\S"))
     text_length = F.length("text").cast(docs.schema["n_chars"].dataType) if "n_chars" in docs.columns else None
     return kept.select(*(text_length.alias(c) if c == "n_chars" else F.col(c) for c in docs.columns))
 

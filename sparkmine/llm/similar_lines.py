@@ -5,7 +5,8 @@ count as rarer; two sets as similar as asked for must then share at least SHARED
 few words (the prefix filter), at places and with sizes that leave room for the overlap. The
 few pairs that pass are verified on their words, and the later line goes.
 
-Lines with equal sets are folded before words are shuffled. Among many variants of one line
+Lines with equal sets are folded before words are shuffled. That settles the shortest lines,
+which a single other word makes too different, so they take no part in the join. Among many variants of one line
 most resemble the first, so lines meet the first of their neighbours before they meet the
 others, and only those still without a match go on. In that second step a word that many lines
 share is left out where a line's other words suffice to find its matches.
@@ -22,7 +23,6 @@ from sparkmine.plans.output import write_table
 from sparkmine.sources.catalog import bounded_broadcast
 
 PERCENT = 80
-LEAST_WORDS = 5
 SHARED = 3
 
 # A word at the start of more lines than this is left out where possible.
@@ -46,12 +46,20 @@ def _ranks(line: Column) -> Column:
     return F.sort_array(F.array_remove(F.array_distinct(F.transform(F.split(line, " "), _rank)), _rank(F.lit(""))))
 
 
+def _shared(percent: int) -> int:
+    """How many of their rarest words two different sets that are alike share at least.
+
+    The smallest set that can be like a different one is contained in it and lacks one word.
+    """
+    return min(SHARED, -(-percent // max(100 - percent, 1)))
+
+
 def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
     """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words."""
     lines = texts.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
     sets = lines.select("doc_id", "line_no", _ranks(F.col("line")).alias("words"))
     size = F.size("words")
-    first = F.when(size >= LEAST_WORDS, size - F.ceil(size * percent / 100) + SHARED).otherwise(0).cast("int")
+    first = F.when(100 * size >= percent * (size + 1), size - F.ceil(size * percent / 100) + _shared(percent)).otherwise(0).cast("int")
     return write_table(
         sets.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), size.alias("size"), F.slice("words", F.lit(1), first).alias("rarest")),
         "line_sets",
@@ -90,27 +98,26 @@ def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFr
 
     Lines end at a line feed, and case does not count. Two lines are alike when 100 * shared
     words >= percent * all words of both; earlier means in a document with a smaller doc_id or
-    further up in the same one. Lines with fewer than LEAST_WORDS distinct words stay: their
-    likeness says little. Other columns pass through, and columns named n_lines or n_removed are
-    replaced. Null texts stay null with 0 lines; rows without a doc_id stay as they are; rows
+    further up in the same one. Lines without words stay. Other columns pass through, and columns
+    named n_lines or n_removed are replaced. Null texts stay null with 0 lines; rows without a doc_id stay as they are; rows
     that share one are treated alike.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    sets = _line_sets(texts, percent)
-    long = sets.where(F.col("size") >= LEAST_WORDS)
-    firsts = write_table(long.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
-    distinct = long.join(firsts, ["key", "key2", "doc_id", "line_no"], "left_semi")
+    sets, least_shared = _line_sets(texts, percent), _shared(percent)
+    filled = sets.where(F.col("size") > 0)
+    firsts = write_table(filled.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
+    distinct = filled.where(F.size("rarest") > 0).join(firsts, ["key", "key2", "doc_id", "line_no"], "left_semi")
     prefixes = write_table(distinct.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token")), "line_prefixes")
     leaders = prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = write_table(prefixes.join(leaders, "token"), "shared_prefixes")
-    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(SHARED)), firsts, texts, percent), "similar_lines")
+    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(least_shared)), firsts, texts, percent), "similar_lines")
 
-    # A match shares SHARED words; a line with fewer common ones shares another with it.
+    # A match shares least_shared words; a line with fewer common ones shares another with it.
     common = F.count(F.when(F.col("n") > COMMON, 1)).over(Window.partitionBy("key"))
-    marked = shared.withColumn("common", common).where((F.col("n") <= COMMON) | (F.col("common") >= SHARED))
-    left_out = F.least(*(F.when(F.col(f"{side}.common") < SHARED, F.col(f"{side}.common")).otherwise(SHARED - 1) for side in "ab"))
+    marked = shared.withColumn("common", common).where((F.col("n") <= COMMON) | (F.col("common") >= least_shared))
+    left_out = F.least(*(F.when(F.col(f"{side}.common") < least_shared, F.col(f"{side}.common")).otherwise(least_shared - 1) for side in "ab"))
     rest = marked.join(near_first, "key", "left_anti")
-    near_others = _similar(_candidates(rest, marked, percent, SHARED - left_out), firsts, texts, percent)
+    near_others = _similar(_candidates(rest, marked, percent, least_shared - left_out), firsts, texts, percent)
 
     similar = near_first.unionByName(near_others).distinct().withColumn("similar", F.lit(True))
     lines = sets.join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"], "left").join(similar, "key", "left")

@@ -94,24 +94,31 @@ def test_repeated_passages_match_brute_force(spark):
     assert sum(r[2] for r in expected) > 3000
 
 
-def test_similar_lines_match_all_pairs(spark):
+@pytest.mark.parametrize("percent", [80, 60, 100])
+def test_similar_lines_match_all_pairs(spark, percent):
     rows = sorted({(i, t) for i, t in ROWS if t is not None})
     earlier, expected = [], {900: None}
     for i, t in rows:
         kept = []
         for line in t.split("\n"):
             words = set(SPACE.findall(line.lower()))
-            if len(words) < 5 or not any(100 * len(words & e) >= 80 * len(words | e) for e in earlier):
+            if not words or not any(100 * len(words & e) >= percent * len(words | e) for e in earlier):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 earlier.append(words)
         expected[i] = "\n".join(kept)
     documents = spark.createDataFrame(ROWS, COLUMNS).withColumns({"n_lines": F.lit("old"), "size": F.lit(1)})
-    found = remove_similar_lines(documents)
+    found = remove_similar_lines(documents, percent)
     assert found.columns == ["doc_id", "text", "size", "n_lines", "n_removed"]
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 
+def test_short_lines_are_kept_once(spark):
+    rows = [(1, "All rights reserved.\n\none two three four"), (2, "all rights reserved.\n\n版权所有\none two three four five"), (3, "版权所有\n\nrights reserved.")]
+    found = remove_similar_lines(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\n版权所有", 3: "\nrights reserved."}
+
+
 def test_fingerprints_follow_the_edited_text(spark):
     order = sorted(((i, t or "") for i, t in ROWS), key=lambda r: (-r[0], r[1]))
     expected = collections.Counter()

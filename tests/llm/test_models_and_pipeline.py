@@ -57,6 +57,11 @@ def test_benchmark_items_with_other_values(spark):
     assert contaminated_documents(documents.limit(0), benchmark).isEmpty() and contaminated_documents(documents, benchmark.limit(0)).isEmpty()
 
 
+def test_repeated_documents_leave_no_blank_lines(spark):
+    documents = spark.createDataFrame([(i, "One line.\n\nAnother.") for i in (1, 2)], "doc_id long, text string")
+    assert [r.doc_id for r in corpus_pipeline.drop_similar_lines(spark, documents, "").collect()] == [1]
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
