@@ -1,7 +1,7 @@
 """Benchmark items in documents, found by their templates.
 
-Numbers, units after them and names inside sentences become typed placeholders, so a question
-whose figures or people were changed keeps its template. Windows of template words are
+Numbers, units after them and capitalised words become typed placeholders, so a question whose
+figures or people were changed keeps its template, whatever text stands before it. Windows of template words are
 hash-joined with those of the benchmark. What then tells a re-parameterised question from a
 look-alike is whether its slots are filled consistently: where the item repeats a value, the
 document must repeat one too, and different values must stay different.
@@ -24,6 +24,19 @@ LEAST_PLAIN_WORDS = 4
 NUMBER, UNIT, NAME = "#", "~", "@"
 UNITS = "%|°c|°f|mm|cm|m|km|g|kg|mg|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|usd|eur"
 
+# Words that are no names where they open a sentence: question words, articles and the like.
+OPENERS = (
+    "A|An|And|At|But|Does|Each|Every|Find|For|From|He|How|I|If|In|Is|It|On|She|The|Then|There|They|This|To|We|What|When|Where|Which|Who|Why|You"
+    "|Das|Der|Die|Ein|Eine|Er|Es|Im|Ist|Sie|Und|Wann|Warum|Was|Welche|Welcher|Welches|Wenn|Wer|Wie|Wo"
+    "|Ce|Combien|Comment|Elle|Est|Et|Il|La|Le|Les|Où|Pourquoi|Quand|Que|Quel|Quelle|Qui|Si|Un|Une"
+    "|Cuando|Cuándo|Cuánto|Cuántos|Cuántas|Cuál|Cómo|Dónde|El|En|Los|Las|Por|Qué|Quién|Una|Y"
+)
+# A capitalised word. Words all in capitals stay plain next to another on their line, as that is emphasis.
+NAMES = (
+    rf"(?=\p{{Lu}})(?<![\p{{L}}\d'-])(?!(?:{OPENERS})(?![\p{{L}}'-]))"
+    r"(?!\p{Lu}{2,},? \p{Lu}{2})(?!(?<=\p{Lu}{2},? )\p{Lu}{2,}(?!\p{L}))[\p{L}'-]+"
+)
+
 
 def _spaced(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), r"[\n\t\r\x0B\f]", " ")
@@ -39,11 +52,11 @@ def words(text: Column) -> Column:
 
 
 def template(text: Column) -> Column:
-    """The words of a text in lower case, without closing marks, with placeholders for slots."""
-    named = F.regexp_replace(_spaced(text), r"\p{Lu}(?<=[\p{Ll}\d],? .)[\p{L}'-]*", NAME)
+    """The words of a text in lower case, without marks around them, with placeholders for slots."""
+    named = _spaced(F.regexp_replace(text, NAMES, NAME))
     numbered = F.regexp_replace(named, r"[$€£+-]*\d+(?:[.,:/]\d+)*", NUMBER)
     united = F.regexp_replace(F.lower(numbered), rf"(# ?)(?:{UNITS})(?![\p{{L}}\d])", f"$1{UNIT}")
-    return _split(F.regexp_replace(united, r"[.,;:!?)\"](?<=[^ ].)[.,;:!?)\"]*(?= |$)", ""))
+    return _split(F.regexp_replace(united, r"[.,;:!?)\"](?<=[^ ].)[.,;:!?)\"]*(?= |$)|[(\"](?<=(?:^| ).)[(\"]*(?=[\p{L}\d#@])", ""))
 
 
 def _windows_of(template_words: Column, size: int) -> Column:
