@@ -4,7 +4,10 @@ Numbers, units after them and capitalised words become typed placeholders, so a
 figures or people were changed keeps its template, whatever text stands before it. Windows of template words are
 hash-joined with those of the benchmark. What then tells a re-parameterised question from a
 look-alike is whether its slots are filled consistently: where the item repeats a value, the
-document must repeat one too, and different values must stay different.
+document must repeat one too, and different values must stay different. Where they are not,
+only what stands there word for word counts.
+
+A long item is also found by a part of it: a run of words that is too long to be chance.
 
 Only DataFrame functions run.
 """
@@ -20,6 +23,8 @@ from sparkmine.sources.catalog import bounded_broadcast
 WINDOW_WORDS = 8
 SHARE = 0.5
 LEAST_PLAIN_WORDS = 4
+RUN_WORDS = 13
+LEAST_SAME_WORDS = 7
 
 NUMBER, UNIT, NAME = "#", "~", "@"
 UNITS = "%|°c|°f|mm|cm|m|km|g|kg|mg|l|ml|s|min|h|hours?|minutes?|seconds?|days?|weeks?|months?|years?|miles?|feet|inch(?:es)?|pounds?|dollars?|euros?|usd|eur"
@@ -72,9 +77,10 @@ def _windows(template_words: Column, sizes: list[int]) -> Column:
 
 
 def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: float = SHARE, window: int = WINDOW_WORDS) -> DataFrame:
-    """Pairs (doc_id, item_id) where a document holds at least ``share`` of an item's windows.
+    """Pairs (doc_id, item_id) where a document holds an item or a telling part of it.
 
-    Also returns that share and ``changed_slots``, how many slots hold other values than in the
+    That is at least ``share`` of the item's windows, or RUN_WORDS words in a row of which
+    LEAST_SAME_WORDS are the same and the others fill slots. Also returns the share held and ``changed_slots``, how many slots hold other values than in the
     item. Items shorter than a window count as one window; windows with fewer than
     LEAST_PLAIN_WORDS plain words say nothing and are not used, unless the item has no others.
     Null and empty texts match nothing, repeated rows are reported once, and an empty benchmark
@@ -98,25 +104,49 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     runs = write_table(runs, "template_matches")
 
     held = texts.join(runs, "doc_id").join(items, "item_id").withColumns({"template": template(F.col("text")), "words": words(F.col("text"))})
-    length = F.size("item_template")
-    reach = F.least(length, F.lit(window))
-    spots = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + reach - 1))))
-    held = held.withColumn("spots", spots).where(F.forall("spots", lambda p: F.get("item_template", p).eqNullSafe(F.get("template", p + F.col("shift")))))
-    slots = F.filter("spots", lambda p: F.get("item_template", p).isin(NUMBER, UNIT, NAME))
-    filled = held.withColumn("slots", F.transform(slots, lambda p: F.struct(_bare(F.get("item_words", p)).alias("item"), _bare(F.get("words", p + F.col("shift"))).alias("document"))))
+    reach = F.least(F.size("item_template"), F.lit(window))
+    held = held.withColumn("spots", _spots(reach)).where(F.forall("spots", lambda p: F.get("item_template", p).eqNullSafe(F.get("template", p + F.col("shift")))))
+    filled = held.withColumn("slots", F.transform(F.filter("spots", _is_slot), _values))
     kinds = [F.size(F.array_distinct(c)) for c in ("slots", "slots.item", "slots.document")]
-    consistent = filled.where((kinds[0] == kinds[1]) & (kinds[0] == kinds[2]))
-    changed = F.size(F.filter("slots", lambda s: s["item"] != s["document"]))
+    differing = F.filter("spots", lambda p: _is_slot(p) & (_values(p)["item"] != _values(p)["document"]))
+    filled = filled.withColumns({"consistent": (kinds[0] == kinds[1]) & (kinds[0] == kinds[2]), "differing": differing})
+    literal = F.filter("places", lambda p: ~F.exists("differing", lambda d: d.between(p, p + reach - 1)))
+    counted = filled.withColumn("places", F.when(F.col("consistent"), F.col("places")).otherwise(literal)).withColumn("spots", F.array_sort(_spots(reach)))
+    same = counted.withColumn("same", F.transform("spots", lambda p: ~F.array_contains("differing", p)))
     totals = keys.groupBy("item_id").agg(F.countDistinct("item_place").alias("total"))
     return (
-        consistent.select("doc_id", "item_id", F.explode("places").alias("item_place"), changed.alias("changed"))
+        same.select("doc_id", "item_id", F.explode("places").alias("item_place"), F.when(F.col("consistent"), F.size("differing")).otherwise(0).alias("changed"), _has_run().alias("run"))
         .groupBy("doc_id", "item_id")
-        .agg(F.countDistinct("item_place").alias("n_windows"), F.min("changed").cast("int").alias("changed_slots"))
+        .agg(F.countDistinct("item_place").alias("n_windows"), F.min("changed").cast("int").alias("changed_slots"), F.max("run").alias("run"))
         .join(totals, "item_id")
-        .where(F.col("n_windows") >= share * F.col("total"))
+        .where((F.col("n_windows") >= share * F.col("total")) | F.col("run"))
         .select("doc_id", "item_id", (F.col("n_windows") / F.col("total")).alias("share"), "changed_slots")
     )
 
 
+def _spots(reach: Column) -> Column:
+    """The places of all item words in the windows at ``places``."""
+    return F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p, p + reach - 1))))
+
+
+def _is_slot(place: Column) -> Column:
+    return F.get("item_template", place).isin(NUMBER, UNIT, NAME)
+
+
+def _values(place: Column) -> Column:
+    """What the item and the document have at a place of the item."""
+    return F.struct(_bare(F.get("item_words", place)).alias("item"), _bare(F.get("words", place + F.col("shift"))).alias("document"))
+
+
+def _has_run() -> Column:
+    """Whether RUN_WORDS of the sorted ``spots`` follow each other, with enough of them the ``same``."""
+
+    def starts(place: Column, i: Column) -> Column:
+        whole = F.get("spots", i + RUN_WORDS - 1) == place + RUN_WORDS - 1
+        return F.coalesce(whole, F.lit(False)) & (F.size(F.filter(F.slice("same", i + 1, F.lit(RUN_WORDS)), lambda s: s)) >= LEAST_SAME_WORDS)
+
+    return F.size(F.filter("spots", starts)) > 0
+
+
 def _bare(word: Column) -> Column:
     return F.regexp_replace(word, r"^[(\"]+|[.,;:!?)\"]+$", "")

@@ -72,6 +72,16 @@ def test_benchmark_items_after_any_text(spark):
     assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(1, 1), (2, 2), (4, 1), (5, 3)}
 
 
+def test_parts_of_long_benchmark_items(spark):
+    # An item of made-up words; its names and numbers make some of its words slots.
+    item = [f"{'Xy' if i % 5 == 0 else 'w'}{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}" for i in range(60)]
+    part = " ".join(item[20:45])
+    texts = [(1, f"some text {part} and more"), (2, " ".join(item[:12])), (3, part.replace("Xy", "Zu")), (4, " ".join(item[20:33])), (5, part.replace(item[25], item[20]) + " " + " ".join(item[45:]))]
+    documents, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string")
+    found = {r.doc_id: r for r in contaminated_documents(documents, benchmark).collect()}
+    assert set(found) == {1, 3, 4, 5} and found[1].share < 0.5 and (found[1].changed_slots, found[3].changed_slots) == (0, 5)
+
+
 def test_pipeline_stages_keep_the_columns(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = read_table(spark, folder, "documents")
