@@ -3,7 +3,7 @@
 Each value is found by its format and validated; its digits are then permuted by a keyed
 Feistel network over the numbers of the same format. The result looks like the original and
 passes the same validation, equal values stay equal in every document, and whoever holds the
-key can undo it. Only DataFrame functions run, within each row, so nothing is shuffled.
+key can undo it, unless the new value can be read in two ways (04/05/2006). Only DataFrame functions run, within each row, so nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,19 +13,26 @@ from pyspark.sql import functions as F
 
 ROUNDS = 8
 
-# Card-like numbers of 13 to 19 digits, phone numbers with country code, IPv4 addresses,
-# national identity numbers, e-mail addresses and ISO dates.
-CARD = r"\d{13,19}"
-PHONE = r"\+\d{1,3} ?\(?\d{2,4}\)?[ -]?\d{3}[ -]?\d{4}"
+# Card-like numbers of 13 to 19 digits, also in groups, phone numbers with country code or area
+# code, IPv4 addresses, national identity numbers, e-mail addresses and dates in digits.
+GROUPED_CARD = r"\d{4}(?:[ -]\d{4}){3}(?:[ -]\d{1,3})?|\d{4}[ -]\d{6}[ -]\d{4,5}"
+CARD = rf"(?:\d{{13,19}}|{GROUPED_CARD})"
+# The usual grouping comes first, so that a number after the phone number is not taken for its end.
+PHONE = (
+    r"(?:\+\d{1,3}[ -]?\(?\d{1,4}\)?[ -]?\d{3,4}[ -]?\d{4}(?!\d)|\+\d(?:[ -]?(?:\(\d{1,4}\) ?)?\d){6,14}(?!\d)"
+    r"|\(\d{2,5}\)[ -]?\d{3,4}[ -]?\d{3,4}(?!\d)|\d{3}-\d{3}-\d{4}(?![\w-]))"
+)
 ADDRESS = r"\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}"
 IDENTITY = r"\d{3}-\d{2}-\d{4}"
 MAIL = r"[A-Za-z0-9._%+\u00C0-\u024F-]+@[A-Za-z0-9.-]+\.[A-Za-z]{2,}"
-DATE = r"\d{4}-\d{2}-\d{2}"
+DATE = r"(?:\d{4}-\d{2}-\d{2}|\d{1,2}(?:\.\d{1,2}\.|/\d{1,2}/|-\d{1,2}-)\d{4})"
 PERSONAL = rf"(?<![\w.+-])(?:{MAIL}|{PHONE}|{ADDRESS}(?!\.?\d)|{DATE}(?![\w-])|{IDENTITY}(?![\w-])|{CARD}(?!\w))"
 
 # Dates are permuted among the 270 * 271 days from 1900-01-01 to 2100-05-02.
 FIRST_DAY, LAST_DAY = "1900-01-01", "2100-05-02"
 DAY_PARTS = (270, 271)
+# How dates are read, in this order, and written.
+DATE_FORMATS = {"yyyy-MM-dd": "yyyy-MM-dd", "d.M.yyyy": "dd.MM.yyyy", "d-M-yyyy": "dd-MM-yyyy", "M/d/yyyy": "MM/dd/yyyy", "d/M/yyyy": "dd/MM/yyyy"}
 
 
 def _permuted(value: Column, low: Column, high: Column, kind: str, key: str) -> Column:
@@ -73,6 +80,18 @@ def _card(number: Column, key: str) -> Column:
     return F.concat(changed, F.pmod(luhn_sum(number) - luhn_sum(F.concat(changed, F.lit("0"))), F.lit(10)).cast("string"))
 
 
+def _grouped_card(value: Column, key: str) -> Column:
+    """Spaces also part other numbers, such as years, so there only valid card numbers change.
+
+    Digits after a valid number of 16 digits, such as a security code, stay.
+    """
+    digits = F.regexp_replace(value, r"\D", "")
+    number, rest = F.substring(digits, 1, 16), F.substring(digits, 17, 3)
+    whole = (luhn_sum(digits) == 0) | ~F.contains(value, F.lit(" "))
+    changed = F.when(luhn_sum(number) == 0, F.concat(_card(number, key), rest)).when(whole, _card(digits, key)).otherwise(digits)
+    return _filled(value, changed)
+
+
 def _filled(value: Column, digits: Column) -> Column:
     """``value`` with its digits replaced, in order, by those of ``digits``."""
     parts = F.split(value, r"\d")
@@ -94,9 +113,13 @@ def _address(value: Column, key: str) -> Column:
 
 
 def _date(value: Column, key: str) -> Column:
-    day = F.datediff(F.try_to_date(value, "yyyy-MM-dd"), F.lit(FIRST_DAY).cast("date")).cast("long")
+    """A date within the range permuted and written as it was; others stay."""
+    read = {written: F.try_to_date(value, pattern) for pattern, written in DATE_FORMATS.items()}
+    date, written = F.coalesce(*read.values()), F.coalesce(*(F.when(d.isNotNull(), F.lit(w)) for w, d in read.items()))
+    day = F.datediff(date, F.lit(FIRST_DAY).cast("date")).cast("long")
     changed = _permuted(day, *(F.lit(n).cast("long") for n in DAY_PARTS), "date", key)
-    return F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), changed.cast("int")), "yyyy-MM-dd")
+    new = F.call_function("date_format", F.date_add(F.lit(FIRST_DAY).cast("date"), changed.cast("int")), written)
+    return F.when(date.between(FIRST_DAY, LAST_DAY), new).otherwise(value)
 
 
 def _mail(value: Column, key: str) -> Column:
@@ -111,9 +134,11 @@ def pseudonym(value: Column, key: str) -> Column:
     return (
         F.when(F.contains(value, F.lit("@")), _mail(value, key))
         .when(F.startswith(value, F.lit("+")), _spread(value, "phone", key, skip=1))
+        .when(value.rlike(rf"^{PHONE}$"), _spread(value, "phone", key))
+        .when(value.rlike(rf"^{DATE}$"), _date(value, key))
         .when(F.contains(value, F.lit(".")), F.when(octets_fit, _address(value, key)).otherwise(value))
         .when(value.rlike(rf"^{IDENTITY}$"), _spread(value, "identity", key))
-        .when(F.contains(value, F.lit("-")), F.when(F.try_to_date(value, "yyyy-MM-dd").between(FIRST_DAY, LAST_DAY), _date(value, key)).otherwise(value))
+        .when(value.rlike("[ -]"), _grouped_card(value, key))
         .otherwise(_card(value, key))
     )
 

@@ -1,6 +1,7 @@
 """Learned scores, pseudonyms, benchmark items and the pipeline."""
 
 import os
+import re
 
 from pyspark.sql import functions as F
 
@@ -46,6 +47,20 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert days.distinct().count() == 73170
 
 
+def test_pseudonyms_of_every_spelling(spark):
+    # Public test card numbers, and phone numbers and dates made up for the test.
+    values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "+44 20 7946 0958", "+33 1 23 45 67 89", "(555) 123-4567", "555-123-4567", "+49 30 12345678", "+1 (555) 555-0100", "+44 (0)20 7946 0958", "31.12.1999", "12/31/1999", "31/12/1999", "31-12-1999"]
+    others = ["1990 1991 1992 1993", "1 2 3 4 5 6 7 8 9 10 11 12 13", "99.99.1999", "3.14"]
+    rows = [(i, f"see {v}, then") for i, v in enumerate(values + others)] + [(99, "4111 1111 1111 1111 123")]
+    found = {r.doc_id: r.text for r in pseudonymise(spark.createDataFrame(rows, "doc_id long, text string"), "key").collect()}
+    for i, value in enumerate(values):
+        new = found[i].removeprefix("see ").removesuffix(", then")
+        assert new != value and re.sub(r"\d", "0", new) == re.sub(r"\d", "0", value), (value, new)
+        assert value[-4:] != new[-4:], (value, new)
+    assert [found[len(values) + i] for i in range(len(others))] == [f"see {v}, then" for v in others]
+    assert found[99] == found[0].removeprefix("see ").removesuffix(", then") + " 123"
+
+
 def test_benchmark_items_with_other_values(spark):
     # Questions made up for the test.
     items = [(1, "If Anna has 12 apples and gives Ben 5 apples while Anna eats 12 pears, how many does Anna have?"), (2, "short item here"), (3, None), (4, "")]
