@@ -86,7 +86,10 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     Null and empty texts match nothing, repeated rows are reported once, and an empty benchmark
     or corpus gives an empty result.
     """
-    items = benchmark.select("item_id", template(F.col("text")).alias("item_template"), words(F.col("text")).alias("item_words"))
+    # Text in capitals does not show its names, so items are also sought as they read in capitals.
+    forms = F.explode(F.array(*(F.struct(F.lit(c).alias("capitals"), t.alias("text")) for c, t in ((False, F.col("text")), (True, F.upper("text"))))))
+    both = benchmark.select("item_id", forms.alias("form")).select(F.struct("item_id", F.col("form.capitals").alias("capitals")).alias("item_id"), "form.text")
+    items = both.select("item_id", template(F.col("text")).alias("item_template"), words(F.col("text")).alias("item_words"))
     items = write_table(items.where(F.size("item_template") > 0).dropDuplicates(["item_id"]), "benchmark_templates")
     size = F.least(F.size("item_template"), F.lit(window))
     sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [window]  # at most ``window`` numbers
@@ -103,7 +106,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     runs = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
     runs = write_table(runs, "template_matches")
 
-    held = texts.join(runs, "doc_id").join(items, "item_id").withColumns({"template": template(F.col("text")), "words": words(F.col("text"))})
+    matched = texts.join(runs, "doc_id", "left_semi").select("doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("words"))
+    held = matched.join(runs, "doc_id").join(items, "item_id")
     reach = F.least(F.size("item_template"), F.lit(window))
     held = held.withColumn("spots", _spots(reach)).where(F.forall("spots", lambda p: F.get("item_template", p).eqNullSafe(F.get("template", p + F.col("shift")))))
     filled = held.withColumn("slots", F.transform(F.filter("spots", _is_slot), _values))
@@ -120,7 +124,9 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
         .agg(F.countDistinct("item_place").alias("n_windows"), F.min("changed").cast("int").alias("changed_slots"), F.max("run").alias("run"))
         .join(totals, "item_id")
         .where((F.col("n_windows") >= share * F.col("total")) | F.col("run"))
-        .select("doc_id", "item_id", (F.col("n_windows") / F.col("total")).alias("share"), "changed_slots")
+        .select("doc_id", "item_id.item_id", (F.col("n_windows") / F.col("total")).alias("share"), "changed_slots")
+        .groupBy("doc_id", "item_id")
+        .agg(F.max("share").alias("share"), F.min_by("changed_slots", -F.col("share")).alias("changed_slots"))
     )
 
 

@@ -82,9 +82,9 @@ def test_benchmark_items_after_any_text(spark):
     tom = "Tom has 5 apples. Tom buys 3 more. Tom eats 2. How many apples does Tom have?"
     items = [(1, "What is the capital of France?"), (2, tom), (3, "NASA was founded in which year?")]
     texts = [(1, "Sample questions\nWhat is the capital of France?"), (2, tom.replace("Tom", "Mia")), (3, "Berlin is the capital of Germany."), (4, "They asked \"What is the capital of France?\" again")]
-    texts += [(5, "WHAT IS NEW\nESA was founded in which year?")]
+    texts += [(5, "WHAT IS NEW\nESA was founded in which year?"), (7, tom.upper())]
     documents, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
-    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(1, 1), (2, 2), (4, 1), (5, 3)}
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(1, 1), (2, 2), (4, 1), (5, 3), (7, 2)}
 
 
 def test_parts_of_long_benchmark_items(spark):
