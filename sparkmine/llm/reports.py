@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sparkmine.llm import (
     decontamination,
@@ -17,10 +18,13 @@ from sparkmine.llm import (
     packing,
     pseudonyms,
     quality,
+    ranked_search,
     repeated_passages,
+    sharding,
     similar_lines,
     tokens,
     toxicity,
+    whitening,
 )
 from sparkmine.sources.tables import read_table
 
@@ -82,3 +86,23 @@ def pseudonymised_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def contaminated_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents that hold benchmark items, also with other numbers or names."""
     return decontamination.contaminated_documents(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that each benchmark item resembles most, by the terms they share."""
+    return ranked_search.search_documents(*(read_table(spark, tables_dir, t) for t in ("documents", "benchmark")))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding on the 32 leading components of the table, each scaled to variance 1."""
+    return whitening.whiten(read_table(spark, tables_dir, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def sharded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in eight shards, and its shard once a ninth is added.
+
+    The doc_id and the shards alone decide, which is what ``law`` says.
+    """
+    shards = sharding.balanced_shards(8)
+    placed = sharding.place_documents(read_table(spark, tables_dir, "documents"), shards, sharding.with_new_region(shards))
+    return placed.withColumn("law", F.lit("key")).select("doc_id", "size", "text_crc32", "law", "shard", "slot", "grown_shard")
