@@ -19,16 +19,17 @@ guaranteed count is still at most M, which leaves at most M probing points per
 cell; the other side of the join is never pruned.
 
 Grid indices lose precision on coordinates far from the origin (``|x| / side``
-near 2**52). Coordinates beyond 2**46 cells are handled on a coarse grid
-(2**30 fine cells per coarse cell) and, beyond 2**60 cells, on the exact value,
-where distinct doubles are already more than D apart.
+near 2**52), so points beyond 2**46 cells on either axis are joined on strips of
+each axis instead: 64 cells wide where that axis is ordinary, 2**30 cells beyond
+2**46, and the value itself beyond 2**60, where distinct doubles are already more
+than D apart. Only points that far out take part, ordinary ones never do.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.functions.geometry import FAR_RADIUS, block_offsets, cell_side, planar_distance
@@ -37,6 +38,9 @@ from sparkmine.session import checkpoint_root
 FINE_LIMIT = 2.0**46
 EXACT_LIMIT = 2.0**60
 COARSE_FACTOR = 2.0**30
+STRIP = 64.0
+# More than D in cells (2.83), with room for the rounding of a scaled coordinate.
+STRIP_REACH = 16.0
 # A straddling pair of cells whose coordinate counts multiply to more than this
 # is split into child cells rather than tested point by point, down to cells
 # of side / 2**MAX_LEVEL.
@@ -50,25 +54,21 @@ def coordinate_weights(points: DataFrame, keys: Sequence[str]) -> DataFrame:
     return points.groupBy(*keys, "x", "y").agg(F.count(F.lit(1)).alias("w"))
 
 
-def _scaled(df: DataFrame, d: str) -> DataFrame:
+def on_grid(df: DataFrame, d: str | Column) -> DataFrame:
+    """Add scaled coordinates, the grid cell for threshold ``d`` and whether the grid is precise there."""
     side = cell_side(d)
     qx = F.col("x") / side
     qy = F.col("y") / side
-    coarse = side * F.lit(COARSE_FACTOR)
     return df.withColumns({
         "qx": qx,
         "qy": qy,
         "regular": (F.abs(qx) < FINE_LIMIT) & (F.abs(qy) < FINE_LIMIT),
         "cell_i": F.floor(qx),
         "cell_j": F.floor(qy),
-        "kx": F.when(F.abs(qx) < EXACT_LIMIT, F.floor(F.col("x") / coarse)),
-        "vx": F.when(F.abs(qx) >= EXACT_LIMIT, F.col("x")),
-        "ky": F.when(F.abs(qy) < EXACT_LIMIT, F.floor(F.col("y") / coarse)),
-        "vy": F.when(F.abs(qy) >= EXACT_LIMIT, F.col("y")),
     })
 
 
-def _boxes(fine: DataFrame, keys: Sequence[str], level: int, weight: str | None) -> DataFrame:
+def cell_boxes(fine: DataFrame, keys: Sequence[str], level: int, weight: str | None) -> DataFrame:
     """Non-empty cells at ``level`` (side / 2**level): weight, coordinate count and bounding box.
 
     Scaling by a power of two is exact in floating point, so a level's cell
@@ -86,83 +86,94 @@ def _boxes(fine: DataFrame, keys: Sequence[str], level: int, weight: str | None)
     )
 
 
-def _side(boxes: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+def pair_side(boxes: DataFrame, keys: Sequence[str], prefix: str) -> DataFrame:
+    """Cell boxes as the ``a`` or ``b`` side of a pair of cells."""
     return boxes.select(
         *keys, F.col("ci").alias(f"{prefix}_i"), F.col("cj").alias(f"{prefix}_j"),
         *[F.col(c).alias(f"{prefix}_{c}") for c in ("size", "n", "x0", "x1", "y0", "y1")],
     )
 
 
-def _with_decision(pairs: DataFrame, d: str) -> DataFrame:
-    """Add ``inside`` (every point pair within D) and ``outside`` (none) from the two boxes.
+def box_distances() -> tuple[Column, Column]:
+    """(gap, reach): the least and the greatest distance that the boxes of a pair allow.
 
-    The corner and edge distances use the same monotone double operations as
-    the point test, so the decisions agree exactly with testing every pair.
+    Both use the same monotone double operations as the point test, so what they
+    decide agrees exactly with testing every pair of points.
     """
     reach_x = F.greatest(F.col("a_x1") - F.col("b_x0"), F.col("b_x1") - F.col("a_x0"))
     reach_y = F.greatest(F.col("a_y1") - F.col("b_y0"), F.col("b_y1") - F.col("a_y0"))
     gap_x = F.greatest(F.col("b_x0") - F.col("a_x1"), F.col("a_x0") - F.col("b_x1"), F.lit(0.0))
     gap_y = F.greatest(F.col("b_y0") - F.col("a_y1"), F.col("a_y0") - F.col("b_y1"), F.lit(0.0))
-    return pairs.withColumns({
-        "inside": F.sqrt(reach_x * reach_x + reach_y * reach_y) <= F.col(d),
-        "outside": F.sqrt(gap_x * gap_x + gap_y * gap_y) > F.col(d),
-    })
+    return F.sqrt(gap_x * gap_x + gap_y * gap_y), F.sqrt(reach_x * reach_x + reach_y * reach_y)
+
+
+def _with_decision(pairs: DataFrame, d: str) -> DataFrame:
+    """Add ``inside`` (every point pair within D) and ``outside`` (none) from the two boxes."""
+    gap, reach = box_distances()
+    return pairs.withColumns({"inside": reach <= F.col(d), "outside": gap > F.col(d)})
 
 
 PAIR = ["a_i", "a_j", "b_i", "b_j", "a_size", "a_n", "b_size", "b_n", "inside", "outside"]
 
 
-def _cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None) -> DataFrame:
+def cell_pairs(fine: DataFrame, keys: Sequence[str], d: str, weight: str | None) -> DataFrame:
     """Pairs of non-empty grid cells within each other's 7x7 block, with decisions.
 
     ``a_*`` is the cell, ``b_*`` the one at offset ``(di, dj)``.
     """
-    boxes = _boxes(fine, keys, 0, weight)
-    a = _side(boxes, keys, "a").select("*", F.inline(block_offsets(FAR_RADIUS))).withColumns(
+    boxes = cell_boxes(fine, keys, 0, weight)
+    a = pair_side(boxes, keys, "a").select("*", F.inline(block_offsets(FAR_RADIUS))).withColumns(
         {"b_i": F.col("a_i") + F.col("di"), "b_j": F.col("a_j") + F.col("dj")}
     )
-    pairs = a.join(_side(boxes, keys, "b"), [*keys, "b_i", "b_j"])
+    pairs = a.join(pair_side(boxes, keys, "b"), [*keys, "b_i", "b_j"])
     return _with_decision(pairs, d).select(*keys, "di", "dj", *PAIR)
 
 
-def _children(pairs: DataFrame, fine: DataFrame, keys: Sequence[str], level: int, d: str) -> DataFrame:
-    """Split each pair of cells at ``level - 1`` into the pairs of their non-empty child cells."""
-    boxes = _boxes(fine, keys, level, "w")
-
-    def side(prefix: str) -> DataFrame:
-        child = _side(boxes, keys, prefix)
+def child_pairs(pairs: DataFrame, a_boxes: DataFrame, b_boxes: DataFrame, keys: Sequence[str],
+                carry: Sequence[str] = ()) -> DataFrame:
+    """Split each pair of cells into the pairs of their non-empty child cells, given one level down."""
+    def children(boxes: DataFrame, prefix: str) -> DataFrame:
+        child = pair_side(boxes, keys, prefix)
         return child.withColumns({
             f"{prefix}_pi": F.shiftright(F.col(f"{prefix}_i"), 1),
             f"{prefix}_pj": F.shiftright(F.col(f"{prefix}_j"), 1),
         })
 
-    parents = pairs.select(*keys, F.col("a_i").alias("a_pi"), F.col("a_j").alias("a_pj"),
+    parents = pairs.select(*keys, *carry, F.col("a_i").alias("a_pi"), F.col("a_j").alias("a_pj"),
                            F.col("b_i").alias("b_pi"), F.col("b_j").alias("b_pj"))
-    split = parents.join(side("a"), [*keys, "a_pi", "a_pj"]).join(side("b"), [*keys, "b_pi", "b_pj"])
-    return _with_decision(split, d).select(*keys, *PAIR)
+    return parents.join(children(a_boxes, "a"), [*keys, "a_pi", "a_pj"]).join(
+        children(b_boxes, "b"), [*keys, "b_pi", "b_pj"]
+    )
+
+
+def _strip(q: Column) -> Column:
+    """The strip of a scaled coordinate: a rising function, coarse only where ``q`` is far out."""
+    return (
+        F.when(F.abs(q) < FINE_LIMIT, F.floor(q / STRIP).cast("double"))
+        .when(F.abs(q) < EXACT_LIMIT, F.floor(q / COARSE_FACTOR) * (COARSE_FACTOR / STRIP))
+        .otherwise(q / STRIP)
+    )
 
 
-def _coarse_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], d: str) -> DataFrame:
-    """Join far-from-origin probes to every target of their coarse 3x3 block within D.
+def far_matches(probes: DataFrame, targets: DataFrame, keys: Sequence[str], d: str) -> DataFrame:
+    """Join far-out points to every target within D; ordinary points are left out on both sides.
 
-    Probe columns keep their names; target columns are prefixed ``t_``.
+    A strip is wider than the reach on both sides of a probe, so the strips of the
+    two ends cover it. Targets of far-out points are far out themselves. Probe
+    columns keep their names; target columns are prefixed ``t_``.
     """
-    steps = F.array(F.lit(-1), F.lit(0), F.lit(1))
-    p = (
-        probes.withColumn("ox", F.explode(F.when(F.col("kx").isNull(), F.array(F.lit(0))).otherwise(steps)))
-        .withColumn("oy", F.explode(F.when(F.col("ky").isNull(), F.array(F.lit(0))).otherwise(steps)))
-        .withColumns({"jx": F.col("kx") + F.col("ox"), "jy": F.col("ky") + F.col("oy")})
-    )
-    t = targets.select(*[F.col(c).alias(f"t_{c}") for c in targets.columns])
-    cond = [p[k] == t[f"t_{k}"] for k in keys] + [
-        p["jx"].eqNullSafe(t["t_kx"]), p["vx"].eqNullSafe(t["t_vx"]),
-        p["jy"].eqNullSafe(t["t_ky"]), p["vy"].eqNullSafe(t["t_vy"]),
-    ]
-    joined = p.join(t, cond)
+    def ends(q: str) -> Column:
+        return F.explode(F.array_distinct(F.array(_strip(F.col(q) - STRIP_REACH), _strip(F.col(q) + STRIP_REACH))))
+
+    outer = (F.abs("qx") >= FINE_LIMIT - STRIP) | (F.abs("qy") >= FINE_LIMIT - STRIP)
+    p = probes.where(outer).withColumn("sx", ends("qx")).withColumn("sy", ends("qy"))
+    t = targets.where(outer).withColumns({"sx": _strip(F.col("qx")), "sy": _strip(F.col("qy"))})
+    t = t.select(*[F.col(c).alias(f"t_{c}") for c in t.columns])
+    joined = p.join(t, [p[k] == t[f"t_{k}"] for k in [*keys, "sx", "sy"]])
     return joined.where(planar_distance("x", "y", "t_x", "t_y") <= F.col(d))
 
 
-def _level_cells(df: DataFrame, level: int, prefix: str) -> DataFrame:
+def level_cells(df: DataFrame, level: int, prefix: str) -> DataFrame:
     scale = float(2**level)
     return df.withColumns({
         f"{prefix}_i": F.floor(F.col("qx") * scale), f"{prefix}_j": F.floor(F.col("qy") * scale)
@@ -171,11 +182,11 @@ def _level_cells(df: DataFrame, level: int, prefix: str) -> DataFrame:
 
 def _tested(probes: DataFrame, fine: DataFrame, pairs: DataFrame, keys: Sequence[str], level: int, d: str) -> DataFrame:
     """Contributions from testing every point pair of the given cell pairs at ``level``."""
-    targets = _level_cells(fine, level, "b").select(
+    targets = level_cells(fine, level, "b").select(
         *keys, "b_i", "b_j", F.col("x").alias("tx"), F.col("y").alias("ty"), F.col("w").alias("tw")
     )
     return (
-        _level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
+        level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
         .join(pairs.select(*keys, "a_i", "a_j", "b_i", "b_j"), [*keys, "a_i", "a_j"])
         .join(targets, [*keys, "b_i", "b_j"])
         .where(planar_distance("x", "y", "tx", "ty") <= F.col(d))
@@ -186,7 +197,7 @@ def _tested(probes: DataFrame, fine: DataFrame, pairs: DataFrame, keys: Sequence
 def _wholesale(probes: DataFrame, inside: DataFrame, keys: Sequence[str], level: int) -> DataFrame:
     """Contributions of cells wholly within D of a probe's cell at ``level``."""
     return (
-        _level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
+        level_cells(probes, level, "a").select(*keys, "a_i", "a_j", "x", "y", "w")
         .join(inside, [*keys, "a_i", "a_j"])
         .select(*keys, "x", "y", "w", "c", F.lit(0).alias("probe"))
     )
@@ -209,10 +220,10 @@ def neighbor_counts_by_coordinate(
     in those grid cells are counted; all points still count as neighbours.
     """
     keys = list(keys)
-    scaled = _scaled(coords, d)
+    scaled = on_grid(coords, d)
     fine = scaled.where(F.col("regular"))
     far = scaled.where(~F.col("regular"))
-    pairs = _cell_pairs(fine, keys, d, "w")
+    pairs = cell_pairs(fine, keys, d, "w")
 
     lower = pairs.where(F.col("inside")).groupBy(*keys, "a_i", "a_j").agg(F.sum("b_size").alias("lower"))
     lower = lower.withColumnsRenamed({"a_i": "cell_i", "a_j": "cell_j"})
@@ -243,13 +254,14 @@ def neighbor_counts_by_coordinate(
             break
         parts.append(_tested(probes, fine, straddling.where(~large), keys, level, d))
         level += 1
-        children = _children(straddling.where(large), fine, keys, level, d)
+        boxes = cell_boxes(fine, keys, level, "w")
+        children = _with_decision(child_pairs(straddling.where(large), boxes, boxes, keys), d).select(*keys, *PAIR)
         inside = children.where(F.col("inside")).groupBy(*keys, "a_i", "a_j").agg(F.sum("b_size").alias("c"))
         parts.append(_wholesale(probes, inside, keys, level))
         straddling = children.where(~F.col("inside") & ~F.col("outside"))
 
-    far_cols = [*keys, "x", "y", "w", "regular", "kx", "vx", "ky", "vy"]
-    matches = _coarse_matches(far.select(*far_cols), scaled.select(*far_cols), keys, d)
+    far_cols = [*keys, "x", "y", "w", "regular", "qx", "qy"]
+    matches = far_matches(far.select(*far_cols), scaled.select(*far_cols), keys, d)
     far_base = far.select(*keys, "x", "y", "w", F.lit(0).cast("long").alias("c"), F.lit(1).alias("probe"))
     far_to_probe = matches.select(*keys, "x", "y", "w", F.col("t_w").alias("c"), F.lit(0).alias("probe"))
     far_to_target = matches.where(F.col("t_regular")).select(
@@ -293,11 +305,11 @@ def distance_pairs(points: DataFrame, keys: Sequence[str], ident: str, d: str =
     than D are skipped before any point is joined.
     """
     keys = list(keys)
-    pts = _scaled(points.select(*keys, ident, "x", "y"), d)
+    pts = on_grid(points.select(*keys, ident, "x", "y"), d)
     fine = pts.where(F.col("regular"))
     far = pts.where(~F.col("regular"))
     half = (F.col("di") > 0) | ((F.col("di") == 0) & (F.col("dj") >= 0))
-    pairs = _cell_pairs(fine, keys, d, None).where(half & ~F.col("outside")).select(
+    pairs = cell_pairs(fine, keys, d, None).where(half & ~F.col("outside")).select(
         *keys, F.col("a_i").alias("cell_i"), F.col("a_j").alias("cell_j"), "di", "dj",
         F.col("b_i").alias("t_i"), F.col("b_j").alias("t_j"),
     )
@@ -312,8 +324,8 @@ def distance_pairs(points: DataFrame, keys: Sequence[str], ident: str, d: str =
         .where(F.col("dist") <= F.col(d))
         .select(*keys, F.least("a_id", "b_id").alias("id_a"), F.greatest("a_id", "b_id").alias("id_b"), "dist")
     )
-    far_cols = [*keys, ident, "x", "y", "regular", "kx", "vx", "ky", "vy"]
-    matches = _coarse_matches(far.select(*far_cols), pts.select(*far_cols), keys, d)
+    far_cols = [*keys, ident, "x", "y", "regular", "qx", "qy"]
+    matches = far_matches(far.select(*far_cols), pts.select(*far_cols), keys, d)
     far_pairs = (
         matches.where(F.col("t_regular") | (F.col(ident) < F.col(f"t_{ident}")))
         .select(*keys, F.least(ident, f"t_{ident}").alias("id_a"), F.greatest(ident, f"t_{ident}").alias("id_b"),

@@ -82,7 +82,8 @@ def events_auto_radius_outliers(spark: SparkSession, tables_dir: str) -> DataFra
     """Coreset k-center radius of event points (K = 8, 4 shards), then grid counts with D = radius, M = 10.
 
     The radius is one scalar: it is read once and becomes the literal D of the
-    grid step. Counts are null when the radius is 0 (no grid exists then).
+    grid step. Counts are null when the radius is 0 (no grid exists then). Without
+    points there is no row.
     """
     pts = _points(spark, tables_dir, d=None, m=AUTO_M)
     centers, _ = kcenter_centers(pts, ALL, "event_id", POINT_ORDER, PLANAR, AUTO_K, AUTO_L)
@@ -91,7 +92,9 @@ def events_auto_radius_outliers(spark: SparkSession, tables_dir: str) -> DataFra
     ).first()
     n_points, radius = int(stats["n_points"]), stats["radius"]
     schema = "n_points bigint, radius double, sure_outliers bigint, uncertain_points bigint"
-    if radius is None or radius <= 0:
+    if n_points == 0:
+        return spark.createDataFrame([], schema)
+    if radius <= 0:
         return spark.createDataFrame([(n_points, radius, None, None)], schema)
     totals = grid.label_totals(_labelled(pts.withColumn("dist_threshold", F.lit(float(radius)))), ALL)
     return totals.select(

@@ -21,9 +21,11 @@ from sparkmine.operators.farthest_first import (
     kcenter_coresets,
     nearest_center as nearest,
 )
+from sparkmine.operators.metric_outliers import vector_outliers
 from sparkmine.operators.selection import top_per_group
 from sparkmine.plans.output import write_table
 from sparkmine.session import run_folder
+from sparkmine.sources.catalog import bounded_broadcast
 from sparkmine.sources.points import points_with_settings
 from sparkmine.sources.tables import read_table
 from sparkmine.sources.vectors import usable_vectors, vector_rows
@@ -246,3 +248,22 @@ def vector_kcenter_report(spark: SparkSession, tables_dir: str, out: str | None
     n_centers = centers.groupBy("set_id").agg(F.count(F.lit(1)).alias("n_centers"))
     report = per_set.join(n_centers, SET).select("set_id", "n_vectors", "n_centers", "radius")
     return write_table(report, "vector_kcenter_report", out)
+
+
+def vector_auto_radius_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors with at most M vectors of their set within D, where D is the set's k-center radius.
+
+    The shard coresets that the radius comes from also serve as pivots of the search.
+    """
+    point_sets = read_table(spark, tables_dir, "point_sets")
+    vecs = _vectors(spark, tables_dir)
+    centers, cores = coreset_centers(vecs, VECTOR_KEYS, "vec_id", ["vec_id"], VECTOR, "k_centers", "shards")
+    radius = group_radius(vecs, centers.select("set_id", "center_rank", "vec"), SET, VECTOR)
+    settings = radius.withColumnRenamed("radius", "dist_threshold").join(
+        point_sets.select("set_id", F.col("min_neighbors").cast("long").alias("min_neighbors")), SET
+    ).checkpoint()
+    keys = ["set_id", "dist_threshold", "min_neighbors"]
+    numbered = (F.col("shard") * F.col("k_centers") + F.col("center_rank")).cast("int")
+    pivots = cores.select("set_id", numbered.alias("center_rank"), "vec").join(settings, SET)
+    return vector_outliers(vecs.select("set_id", "vec_id", "vec").join(bounded_broadcast(settings), SET), pivots, keys,
+                           "vec_id", "min_neighbors").select("set_id", "vec_id", "neighbors")

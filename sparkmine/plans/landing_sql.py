@@ -61,3 +61,16 @@ SELECT s.set_id,
        CAST(coalesce((SELECT sum(size) FROM nb WHERE nb.set_id = s.set_id AND n3 > m), 0) AS BIGINT) AS non_outliers
 FROM sets s
 """
+
+SCREEN_LANDED_POINTS_SQL = f"""WITH {LANDED_POINTS_CTE},
+loaded AS (SELECT DISTINCT point_id, set_id, x, y FROM points WHERE isfinite(x) AND isfinite(y)),
+screened AS (
+  SELECT l.file_path, l.line_no, l.set_id, l.x, l.y, s.min_neighbors,
+         1 + count(p.point_id) AS neighbors
+  FROM landed l JOIN point_sets s ON s.set_id = l.set_id AND s.dim = 2 AND s.dist_threshold > 0
+  LEFT JOIN loaded p
+    ON p.set_id = l.set_id AND sqrt((l.x - p.x) * (l.x - p.x) + (l.y - p.y) * (l.y - p.y)) <= s.dist_threshold
+  GROUP BY ALL
+)
+SELECT file_path, line_no, set_id, x, y, neighbors, neighbors <= min_neighbors AS is_outlier FROM screened
+"""

@@ -8,13 +8,15 @@ cell-pair join of :mod:`sparkmine.operators.neighbors`.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sparkmine.operators import grid, neighbors
+from sparkmine.operators.clear_days import outlier_spans
+from sparkmine.operators.radius_counts import counts_within
 from sparkmine.operators.selection import top_per_group
 from sparkmine.plans.output import write_table
-from sparkmine.sources.catalog import planar_sets
+from sparkmine.sources.catalog import bounded_broadcast, planar_sets
 from sparkmine.sources.points import points_with_settings, usable_points
 from sparkmine.sources.tables import read_table
 
@@ -212,3 +214,45 @@ def refine_uncertain_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uncertain.join(counts.drop("w"), [*EXACT_KEYS, "x", "y"]).select(
         "set_id", "point_id", "n3", "n7", "neighbors", (F.col("neighbors") <= F.col("min_neighbors")).alias("is_outlier")
     )
+
+
+def neighbor_counts_within_radius(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point's exact neighbour count at 0.25, 0.5, 1, 2 and 4 times its set's threshold.
+
+    Shows how the counts react to D before one is chosen. All radii are settled in
+    one traversal, and points at equal coordinates share their counts.
+    """
+    points = _points(spark, tables_dir).where(F.col("dist_threshold") > 0)
+    coords = neighbors.coordinate_weights(points, ["set_id", "dist_threshold"])
+    counts = counts_within(coords, coords, ["set_id", "dist_threshold"], SWEEP_FACTORS)
+    radii = F.array(*[
+        F.struct(F.lit(f).alias("factor"), (F.lit(f) * F.col("dist_threshold")).alias("radius"),
+                 F.col(f"c{i}").alias("neighbors"))
+        for i, f in enumerate(SWEEP_FACTORS)
+    ])
+    return points.join(counts, ["set_id", "dist_threshold", "x", "y"]).select("set_id", "point_id", F.inline(radii))
+
+
+def outliers_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set and load day: points and exact outliers so far, and how many appeared and were resolved."""
+    sets = _sets(spark, tables_dir).where(F.col("dist_threshold") > 0).select(*EXACT_KEYS)
+    points = usable_points(read_table(spark, tables_dir, "points"), "loaded_at").join(bounded_broadcast(sets), SET)
+    points = points.withColumn("day", F.to_date("loaded_at"))
+    spans = outlier_spans(points, EXACT_KEYS, "min_neighbors")
+    zero = F.lit(0).cast("long")
+    daily = (
+        points.groupBy("set_id", "day").agg(F.count(F.lit(1)).alias("loaded"))
+        .select("set_id", "day", "loaded", zero.alias("new"), zero.alias("resolved"))
+        .unionByName(spans.select("set_id", "day", zero.alias("loaded"), F.col("w").alias("new"), zero.alias("resolved")))
+        .unionByName(spans.where(F.col("clear_day").isNotNull()).select(
+            "set_id", F.col("clear_day").alias("day"), zero.alias("loaded"), zero.alias("new"),
+            F.col("w").alias("resolved"),
+        ))
+        .groupBy("set_id", "day").agg(*[F.sum(c).alias(c) for c in ("loaded", "new", "resolved")])
+    )
+    so_far = Window.partitionBy("set_id").orderBy("day")
+    return daily.select(
+        "set_id", F.col("day").alias("load_date"), F.sum("loaded").over(so_far).alias("n_points"),
+        F.sum(F.col("new") - F.col("resolved")).over(so_far).alias("outliers"),
+        F.col("new").alias("new_outliers"), F.col("resolved").alias("resolved_outliers"),
+    )

@@ -158,3 +158,39 @@ REFINE_UNCERTAIN_POINTS_SQL = f"""WITH {PLANAR_CELLS_CTE}
 SELECT n.set_id, n.point_id, l.n3, l.n7, n.neighbors, n.neighbors <= n.m AS is_outlier
 FROM nbr n JOIN lab l USING (set_id, cell_i, cell_j) WHERE l.label = 'uncertain'
 """
+
+NEIGHBOR_COUNTS_WITHIN_RADIUS_SQL = f"""WITH {PLANAR_CELLS_CTE}
+SELECT a.set_id, a.point_id, CAST(f.factor AS DOUBLE) AS factor, f.factor * a.d AS radius,
+       count(*) FILTER (WHERE sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= f.factor * a.d)
+         AS neighbors
+FROM cells a JOIN cells b USING (set_id), (VALUES (0.25::DOUBLE), (0.5), (1.0), (2.0), (4.0)) f(factor)
+GROUP BY ALL
+"""
+
+OUTLIERS_BY_LOAD_DAY_SQL = """
+WITH pts AS (
+  SELECT DISTINCT p.point_id, p.set_id, p.x, p.y, CAST(p.loaded_at AS DATE) AS day, s.dist_threshold AS d,
+         CAST(s.min_neighbors AS BIGINT) AS m
+  FROM points p JOIN point_sets s USING (set_id)
+  WHERE s.dim = 2 AND s.dist_threshold > 0 AND isfinite(p.x) AND isfinite(p.y)
+),
+days AS (SELECT DISTINCT set_id, day FROM pts),
+met AS (
+  SELECT a.set_id, a.point_id, a.day AS own, b.day AS other, a.m, count(*) AS n
+  FROM pts a JOIN pts b
+    ON a.set_id = b.set_id AND sqrt((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y)) <= a.d
+  GROUP BY ALL
+),
+states AS (
+  SELECT g.set_id, g.day, t.point_id, t.own, sum(t.n) FILTER (WHERE t.other <= g.day) <= t.m AS is_outlier
+  FROM met t JOIN days g ON t.set_id = g.set_id AND t.own <= g.day
+  GROUP BY g.set_id, g.day, t.point_id, t.own, t.m
+),
+steps AS (
+  SELECT *, lag(is_outlier) OVER (PARTITION BY set_id, point_id ORDER BY day) AS before FROM states
+)
+SELECT set_id, day AS load_date, count(*) AS n_points, count(*) FILTER (WHERE is_outlier) AS outliers,
+       count(*) FILTER (WHERE is_outlier AND own = day) AS new_outliers,
+       count(*) FILTER (WHERE before AND NOT is_outlier) AS resolved_outliers
+FROM steps GROUP BY set_id, day
+"""

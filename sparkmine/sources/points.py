@@ -10,8 +10,8 @@ from sparkmine.functions.parsing import decimal_field
 from sparkmine.sources.catalog import bounded_broadcast, planar_sets
 
 
-def usable_points(points: DataFrame) -> DataFrame:
-    """One row per point id with finite, non-null coordinates.
+def usable_points(points: DataFrame, *more: str) -> DataFrame:
+    """One row per point id with finite, non-null coordinates (and any ``more`` columns).
 
     Rows that share a ``point_id`` are delivery copies, so the id alone
     identifies a point; distinct ids at equal coordinates stay separate points.
@@ -19,7 +19,7 @@ def usable_points(points: DataFrame) -> DataFrame:
     moved.
     """
     return (
-        points.select("set_id", "point_id", "x", "y")
+        points.select("set_id", "point_id", "x", "y", *more)
         .where(is_finite("x") & is_finite("y"))
         .dropDuplicates(["point_id"])
     )
@@ -39,9 +39,14 @@ def event_points(events: DataFrame) -> DataFrame:
     ``k`` may be a JSON number or numeric text. Rows form a bag: repeated rows
     and repeated event ids are separate points. Rows without two finite
     coordinates are left out.
+
+    The one-element ``explode`` steps pin a value: a plain column would be put into
+    every expression that uses it, so the JSON would be parsed eight times a row.
     """
-    y = decimal_field(F.get_json_object(F.col("props"), "$.k"))
+    field = F.explode(F.array(F.get_json_object("props", "$.k"))).alias("field")
     return (
-        events.select("event_id", F.col("value").cast("double").alias("x"), y.alias("y"))
-        .where(is_finite("x") & is_finite("y"))
+        events.select("event_id", F.col("value").cast("double").alias("x"), "props").where(is_finite("x"))
+        .select("event_id", "x", field)
+        .select("event_id", "x", F.explode(F.array(decimal_field("field"))).alias("y"))
+        .where(F.col("y").isNotNull())
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -27,6 +28,8 @@ def _norm(value):
         if math.isnan(value):
             return None
         return round(value, 9)
+    if isinstance(value, datetime.date):
+        return pd.Timestamp(value)
     if hasattr(value, "item"):
         return _norm(value.item())
     return value

@@ -24,7 +24,7 @@ def _empty_copy(spark, data_root, names):
 
 def test_empty_tables_give_empty_results(spark, data_root):
     folder = _empty_copy(spark, data_root, ["events", "embeddings"])
-    events.events_auto_radius_outliers(spark, folder).collect()
+    assert events.events_auto_radius_outliers(spark, folder).collect() == []
     events.events_frequent_items_report(spark, folder).collect()
     assert events.embeddings_kcenter(spark, folder).collect() == []
 

@@ -20,6 +20,7 @@ from sparkmine.operators.farthest_first import (
     nearest_center,
 )
 from sparkmine.plans import events, kcenter
+from sparkmine.sources.vectors import usable_vectors
 
 
 def brute_traversal(points, k):
@@ -162,3 +163,29 @@ def test_set_reports_are_consistent(spark, data_root, folder):
 def test_coresets_are_sharded_by_id(spark, planar):
     cores = kcenter_coresets(planar, ["set_id"], "point_id", ["point_id"], PLANAR, 3, 4)
     assert cores.where(F.pmod("point_id", F.lit(4)) != F.col("shard")).count() == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_vector_auto_radius_outliers(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    radius = {r.set_id: r.radius for r in kcenter.vector_kcenter_report(spark, tables).collect()}
+    settings = spark.read.parquet(f"{tables}/point_sets.parquet").collect()
+    at_most = {r.set_id: r.min_neighbors for r in settings}
+    vectors = usable_vectors(spark.read.parquet(f"{tables}/vectors.parquet"), spark.read.parquet(f"{tables}/point_sets.parquet"))
+    sets = {}
+    for r in vectors.collect():
+        sets.setdefault(r.set_id, []).append((r.vec_id, r.vec))
+
+    def distance(a, b):
+        acc = 0.0
+        for p, q in zip(a, b):
+            acc = acc + (p - q) * (p - q)
+        return math.sqrt(acc)
+
+    expected = set()
+    for set_id, members in sets.items():
+        for vec_id, vec in members:
+            near = sum(distance(vec, other) <= radius[set_id] for _, other in members)
+            if near <= at_most[set_id]:
+                expected.add((set_id, vec_id, near))
+    assert {tuple(r) for r in kcenter.vector_auto_radius_outliers(spark, tables).collect()} == expected

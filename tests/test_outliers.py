@@ -27,6 +27,8 @@ CASES = [
     (outliers.outlier_comparison, outliers_sql.OUTLIER_COMPARISON_SQL),
     (outliers.outlier_class_agreement, outliers_sql.OUTLIER_CLASS_AGREEMENT_SQL),
     (outliers.refine_uncertain_points, outliers_sql.REFINE_UNCERTAIN_POINTS_SQL),
+    (outliers.neighbor_counts_within_radius, outliers_sql.NEIGHBOR_COUNTS_WITHIN_RADIUS_SQL),
+    (outliers.outliers_by_load_day, outliers_sql.OUTLIERS_BY_LOAD_DAY_SQL),
 ]
 
 
