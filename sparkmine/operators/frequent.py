@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.random import RESERVOIR_TAG, STICKY_TAG, uniform_draw
 from sparkmine.operators.groups import attach
-from sparkmine.operators.selection import smallest_per_group, uniform_bucket
+from sparkmine.operators.selection import dense_bucket, smallest_per_group, uniform_bucket
 
 PLUS = "+"
 MINUS = "-"
@@ -74,12 +74,28 @@ def sticky_table(occ: DataFrame, keys: Sequence[str], seed=42) -> DataFrame:
 
     ``seed`` may be a literal or the name of a column (one table per seed value,
     with the seed column among ``keys``).
+
+    Occurrences are counted per block of positions before they meet the admitted
+    items, so an item that fills a tenth of a stream adds one row per block to the
+    join. Only the block of an item's admission is looked at row by row.
     """
+    keys = list(keys)
     seed_value = F.col(seed) if isinstance(seed, str) else seed
     drawn = occ.withColumn("_admit", uniform_draw(seed_value, STICKY_TAG, "seq") < sticky_rate())
     first = drawn.where("_admit").groupBy(*keys, "item").agg(F.min("seq").alias("first_seq"))
-    later = occ.select(*keys, "item", "seq").join(first, [*keys, "item"]).where(F.col("seq") >= F.col("first_seq"))
-    return later.groupBy(*keys, "item", "first_seq").agg(F.count(F.lit(1)).alias("est_freq"))
+    first = first.withColumn("_first", dense_bucket("first_seq"))
+    blocks = occ.select(*keys, "item", "seq", dense_bucket("seq").alias("_block"))
+    later = (
+        blocks.groupBy(*keys, "item", "_block").agg(F.count(F.lit(1)).alias("_n"))
+        .join(first, [*keys, "item"]).where(F.col("_block") > F.col("_first"))
+        .select(*keys, "item", "first_seq", "_n")
+    )
+    same = (
+        blocks.join(first.withColumnRenamed("_first", "_block"), [*keys, "item", "_block"])
+        .where(F.col("seq") >= F.col("first_seq"))
+        .groupBy(*keys, "item", "first_seq").agg(F.count(F.lit(1)).alias("_n"))
+    )
+    return later.unionByName(same).groupBy(*keys, "item", "first_seq").agg(F.sum("_n").cast("long").alias("est_freq"))
 
 
 def sticky_frequent(table: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

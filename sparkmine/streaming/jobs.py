@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from sparkmine.functions.random import RESERVOIR_TAG, STICKY_TAG, uniform_draw
 from sparkmine.operators import frequent as fq
-from sparkmine.operators.selection import smallest_per_group, uniform_bucket
+from sparkmine.operators.selection import dense_bucket, smallest_per_group, uniform_bucket
 from sparkmine.plans.output import write_table
 from sparkmine.session import run_folder
 from sparkmine.sources.items import stream_settings
@@ -196,6 +196,63 @@ def stream_approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFr
     )
 
 
+def sticky_over_time(prefix: DataFrame, sizes: DataFrame, tenths: int = 10) -> DataFrame:
+    """The sticky-sampling report after each tenth of every stream's declared length.
+
+    ``prefix`` has ``stream_id, seq, item``; ``sizes`` the stream settings. Each
+    occurrence is given the first tenth whose cut holds it, so all cuts come from one
+    count per item and tenth. Returns ``stream_id, block, t, tracked, item, est_freq,
+    mark``, one row with null items for a cut that reports nothing.
+    """
+    rows = prefix.select("stream_id", "seq", "item").join(sizes.select("stream_id", "n_items", "phi", "epsilon", "delta"), STREAM)
+    rows = smallest_per_group(rows, STREAM, dense_bucket("seq"), ["seq"], "n_items", rank_col="rank")
+    # The cut after b tenths holds ceil(b * n / 10) occurrences.
+    rows = rows.withColumn("block", F.expr(f"int(({tenths} * (rank - 1)) div n_items + 1)"))
+    admitted = F.min(F.when(uniform_draw(SEED, STICKY_TAG, "seq") < fq.sticky_rate(), F.col("seq")))
+    per_block = rows.groupBy("stream_id", "item", "block").agg(F.count(F.lit(1)).alias("n"), admitted.alias("first_seq"))
+    first = (
+        per_block.where(F.col("first_seq").isNotNull()).groupBy("stream_id", "item")
+        .agg(F.min(F.struct("first_seq", "block")).alias("f")).select("stream_id", "item", "f.*")
+    )
+    # In its block of admission, an item counts from its admission on.
+    since = (
+        rows.select("stream_id", "item", "block", "seq").join(first, ["stream_id", "item", "block"])
+        .where(F.col("seq") >= F.col("first_seq"))
+        .groupBy("stream_id", "item", "block").agg(F.count(F.lit(1)).alias("est"))
+    )
+    cuts = sizes.select("stream_id", "phi", "epsilon", F.explode(F.sequence(F.lit(1), F.lit(tenths))).alias("cut"))
+    table = (
+        per_block.select("stream_id", "item", "block", "n")
+        .join(first.select("stream_id", "item", F.col("block").alias("first_block")), ["stream_id", "item"])
+        .join(since, ["stream_id", "item", "block"], "left")
+        .withColumn("est", F.when(F.col("block") < F.col("first_block"), 0).otherwise(F.coalesce("est", "n")))
+    )
+    in_cut = F.explode(F.sequence(F.greatest("block", "first_block"), F.lit(tenths))).alias("cut")
+    table = table.select("stream_id", "item", in_cut, "n", "est").groupBy("stream_id", "cut", "item").agg(
+        F.sum("n").alias("freq"), F.sum("est").cast("long").alias("est_freq")
+    )
+    t = per_block.groupBy("stream_id", "block").agg(F.sum("n").alias("n")).select(
+        "stream_id", F.explode(F.sequence("block", F.lit(tenths))).alias("cut"), "n"
+    ).groupBy("stream_id", "cut").agg(F.sum("n").alias("t"))
+    tracked = table.groupBy("stream_id", "cut").agg(F.count(F.lit(1)).alias("tracked"))
+    by_cut = ["stream_id", "cut"]
+    cuts = cuts.join(t, by_cut, "left").join(tracked, by_cut, "left").withColumns({
+        c: F.coalesce(c, F.lit(0)).cast("long") for c in ("t", "tracked")
+    })
+    reported = table.join(cuts.select(*by_cut, "phi", "epsilon", "t"), by_cut).where(
+        F.col("est_freq") >= (F.col("phi") - F.col("epsilon")) * F.col("t")
+    ).select(*by_cut, "item", "est_freq", F.when(F.col("freq") >= F.col("phi") * F.col("t"), fq.PLUS).otherwise(fq.MINUS).alias("mark"))
+    return cuts.join(reported, by_cut, "left").select(
+        "stream_id", F.col("cut").alias("block"), "t", "tracked", "item", "est_freq", "mark"
+    )
+
+
+def stream_sticky_over_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per stream, what sticky sampling reports after each tenth of its items, to see when it settles."""
+    parts = _parts(spark, tables_dir, "stream_sticky_over_time")
+    return sticky_over_time(parts.rows(), parts.sizes)
+
+
 def stream_frequent_items_report(spark: SparkSession, tables_dir: str, out: str | None = None) -> DataFrame:
     """Exact, reservoir and sticky results per stream with +/- marks and structure sizes; written."""
     parts = _parts(spark, tables_dir, "stream_frequent_items_report")

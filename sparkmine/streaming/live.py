@@ -2,7 +2,8 @@
 
 A live feed has no end, so a stream's sample is its first ``n_items`` valid
 deliveries in arrival order (``received_at``, then position), and the job
-stops once every stream has that many or the feed has nothing more. Each
+stops once every stream has that many, however long the feed pauses before
+that. Only a feed that its producer has closed ends a run early. Each
 micro-batch ranks only the arrivals a stream still needs, continuing from the
 count already landed, and lands them with their arrival index (idempotent per
 batch id; positions already landed are skipped). Samplers draw on the arrival
@@ -12,12 +13,14 @@ index, so the report reads like a run over the first n arrivals.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sparkmine.functions.geometry import col_
 from sparkmine.functions.parsing import integer_item
 from sparkmine.operators.selection import dense_bucket, smallest_per_group
 from sparkmine.streaming.storage import BatchLog
@@ -27,11 +30,23 @@ ARRIVAL = T.StructType([
     T.StructField("seq", T.LongType()),
     T.StructField("arrival", T.LongType()),
     T.StructField("item", T.LongType()),
+    T.StructField("received_at", T.TimestampNTZType()),
 ])
 # Arrival times are grouped into buckets of 2**16 microseconds for ranking.
 ARRIVAL_BUCKET_MICROS = 1 << 16
 
 
+def wall_micros(moment) -> Column:
+    """Microseconds of a zoneless time since 1970, whatever the session's time zone.
+
+    A cast to a timestamp with zone would misorder times around a change of the clocks.
+    """
+    gap = col_(moment) - F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    days, hours, minutes, seconds = (F.extract(F.lit(u), gap) for u in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    whole = (days.cast("long") * 24 + hours) * 60 + minutes
+    return whole * 60_000_000 + (seconds * 1_000_000).cast("long")
+
+
 class LiveArrivals:
     """Lands the first ``n_items`` valid arrivals of every catalogued stream."""
 
@@ -61,11 +76,10 @@ class LiveArrivals:
             .join(landed.select("stream_id", "seq"), ["stream_id", "seq"], "left_anti")
             .join(need, "stream_id")
         )
-        micros = F.unix_micros(F.col("received_at").cast("timestamp"))
         taken = smallest_per_group(
-            rows, ["stream_id"], dense_bucket(micros, ARRIVAL_BUCKET_MICROS), ["received_at", "seq"], "_need",
+            rows, ["stream_id"], dense_bucket(wall_micros("received_at"), ARRIVAL_BUCKET_MICROS), ["received_at", "seq"], "_need",
             rank_col="_rank",
-        ).select("stream_id", "seq", (F.col("have") + F.col("_rank") - 1).alias("arrival"), "item")
+        ).select("stream_id", "seq", (F.col("have") + F.col("_rank") - 1).alias("arrival"), "item", "received_at")
         taken = taken.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             self.log.write(taken, "arrivals", batch_id)
@@ -79,20 +93,22 @@ class LiveArrivals:
         )
         return short.limit(1).count() == 0
 
-    def run(self, stream: DataFrame, poll_seconds: float = 1.0, idle_seconds: float = 60.0) -> None:
-        """Process the feed until every stream is full, or no batch came for ``idle_seconds``.
+    def run(self, stream: DataFrame, poll_seconds: float = 1.0, closed: Callable[[], bool] = lambda: False) -> None:
+        """Process the feed until every stream is full, then stop although it goes on.
 
-        A pause shorter than that does not end the run, and a feed that goes on after the last
-        stream is full does not prolong it.
+        Pauses of any length are waited out. Where some stream may never fill, ``closed``
+        tells whether the producer has ended the feed; the run then ends once everything
+        delivered is processed. Calling again with the same ``root`` resumes.
         """
-        self.last_batch, self.done = time.monotonic(), False
+        self.done = self.full()
 
         def process(batch: DataFrame, batch_id: int) -> None:
             if not self.done:
                 self.process(batch, batch_id)
                 self.done = self.full()
-            self.last_batch = time.monotonic()
 
+        if self.done:
+            return
         query = (
             stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{self.root}/checkpoint")
@@ -100,11 +116,30 @@ class LiveArrivals:
             .start()
         )
         try:
-            while not self.done:
-                if query.awaitTermination(min(poll_seconds, 0.5)):
-                    break
-                waiting = query.status["isTriggerActive"] or query.status["isDataAvailable"]
-                if not waiting and time.monotonic() - self.last_batch > idle_seconds:
+            while not self.done and not query.awaitTermination(poll_seconds):
+                if closed():
+                    query.processAllAvailable()
                     break
         finally:
             query.stop()
+
+
+def live_stop_report(live: LiveArrivals) -> DataFrame:
+    """Per stream: arrivals taken, when it filled, distinct items and frequent ones among them.
+
+    ``full_at`` is the arrival time of the ``n_items``-th occurrence, null if it never
+    came. Streams without arrivals report zeros.
+    """
+    last = F.max(F.when(F.col("arrival") == F.col("n_items") - 1, F.col("received_at")))
+    taken = live.arrivals().join(live.settings, "stream_id")
+    totals = taken.groupBy("stream_id").agg(F.count(F.lit(1)).alias("n_taken"), last.alias("full_at"))
+    items = taken.groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("freq"))
+    frequent = F.col("freq") >= F.col("phi") * F.col("n_taken")
+    per_stream = (
+        items.join(totals.select("stream_id", "n_taken"), "stream_id").join(live.settings.select("stream_id", "phi"), "stream_id")
+        .groupBy("stream_id").agg(F.count(F.lit(1)).alias("distinct_items"), F.count(F.when(frequent, 1)).alias("n_frequent"))
+    )
+    counts = [F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in ("distinct_items", "n_frequent")]
+    return live.settings.select("stream_id").join(totals, "stream_id", "left").join(per_stream, "stream_id", "left").select(
+        "stream_id", F.coalesce("n_taken", F.lit(0)).cast("long").alias("n_taken"), "full_at", *counts
+    )

@@ -11,9 +11,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from sparkmine.plans import frequent_items as batch
-from sparkmine.streaming import jobs
+from sparkmine.streaming import jobs, jobs_sql
+from sparkmine.streaming.hourly import stream_hourly_frequent_items
 from sparkmine.streaming.jobs import PrefixParts, drain_item_events
-from tests.oracle import rows
+from tests.oracle import assert_same, duckdb_result, rows
 
 
 def _split_log(source_dir: str, parts: int) -> tuple[str, list[str]]:
@@ -90,6 +91,21 @@ def test_landing_has_each_position_once(spark, streamed):
     assert landed.count() == landed.select("stream_id", "seq").distinct().count()
 
 
+def test_sticky_over_time(spark, streamed):
+    source, parts, _ = streamed
+    assert_same(jobs.sticky_over_time(parts.rows(), parts.sizes), duckdb_result(source, jobs_sql.STREAM_STICKY_OVER_TIME_SQL))
+
+
+def test_hourly_counts_survive_a_restart(spark, data_root):
+    source = os.path.join(data_root, "odd")
+    target, staged = _split_log(source, 4)
+    root = tempfile.mkdtemp(prefix="hourly-state-")
+    for upto in (2, 4):
+        _release(target, staged, upto)
+        report = stream_hourly_frequent_items(spark, target, root, max_files_per_trigger=1)
+    assert_same(report, duckdb_result(source, jobs_sql.STREAM_HOURLY_FREQUENT_ITEMS_SQL))
+
+
 def test_approx_frequent_bounds(spark, streamed):
     source, parts, _ = streamed
     estimates = {(r.stream_id, r.item): r.est_freq for r in parts.approx_frequent().collect()}
