@@ -23,6 +23,7 @@ from sparkmine.sources.catalog import bounded_broadcast
 WINDOW_WORDS = 8
 SHARE = 0.5
 LEAST_PLAIN_WORDS = 4
+LEAST_WORDS = 3
 RUN_WORDS = 13
 LEAST_SAME_WORDS = 7
 
@@ -81,8 +82,10 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
 
     That is at least ``share`` of the item's windows, or RUN_WORDS words in a row of which
     LEAST_SAME_WORDS are the same and the others fill slots. Also returns the share held and ``changed_slots``, how many slots hold other values than in the
-    item. Items shorter than a window count as one window; windows with fewer than
-    LEAST_PLAIN_WORDS plain words say nothing and are not used, unless the item has no others.
+    item. Items shorter than a window count as one window. Windows with fewer than
+    LEAST_PLAIN_WORDS plain words say nothing and are not used. An item that has no others is
+    found only word for word, with the same values in its slots, and not at all if it has
+    fewer than LEAST_WORDS words: "Yes" or "7" in a document tells nothing.
     Null and empty texts match nothing, repeated rows are reported once, and an empty benchmark
     or corpus gives an empty result.
     """
@@ -90,20 +93,21 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     forms = F.explode(F.array(*(F.struct(F.lit(c).alias("capitals"), t.alias("text")) for c, t in ((False, F.col("text")), (True, F.upper("text"))))))
     both = benchmark.select("item_id", forms.alias("form")).select(F.struct("item_id", F.col("form.capitals").alias("capitals")).alias("item_id"), "form.text")
     items = both.select("item_id", template(F.col("text")).alias("item_template"), words(F.col("text")).alias("item_words"))
-    items = write_table(items.where(F.size("item_template") > 0).dropDuplicates(["item_id"]), "benchmark_templates")
+    items = write_table(items.where(F.size("item_template") >= LEAST_WORDS).dropDuplicates(["item_id"]), "benchmark_templates")
     size = F.least(F.size("item_template"), F.lit(window))
     sizes = sorted(r[0] for r in items.select(size).distinct().collect()) or [window]  # at most ``window`` numbers
     of_size = F.concat(*(F.when(size == s, _windows(F.col("item_template"), [s])).otherwise(F.array().cast("array<struct<hash:bigint,place:int>>")) for s in sizes))
     plain = F.size(F.filter(F.slice("item_template", F.col("at.place") + 1, size), lambda w: ~w.isin(NUMBER, UNIT, NAME)))
     keys = items.select("item_id", "item_template", F.explode(of_size).alias("at")).select("item_id", F.col("at.hash").alias("hash"), F.col("at.place").alias("item_place"), plain.alias("plain"))
     most = keys.groupBy("item_id").agg(F.max("plain").alias("most"))
-    keys = keys.join(most, "item_id").where(F.col("plain") >= F.least("most", F.lit(LEAST_PLAIN_WORDS))).select("item_id", "hash", "item_place")
+    keys = keys.join(most, "item_id").where(F.col("plain") >= F.least("most", F.lit(LEAST_PLAIN_WORDS)))
+    keys = keys.select("item_id", "hash", "item_place", (F.col("most") < LEAST_PLAIN_WORDS).alias("verbatim"))
     keys = write_table(keys, "benchmark_windows")
 
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     found = texts.select("doc_id", template(F.col("text")).alias("template")).select("doc_id", F.explode(_windows(F.col("template"), sizes)).alias("at"))
     matches = found.select("doc_id", F.col("at.hash").alias("hash"), F.col("at.place").alias("place")).join(bounded_broadcast(keys), "hash")
-    runs = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"))
+    runs = matches.groupBy("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift")).agg(F.collect_set("item_place").alias("places"), F.first("verbatim").alias("verbatim"))
     runs = write_table(runs, "template_matches")
 
     matched = texts.join(runs, "doc_id", "left_semi").select("doc_id", template(F.col("text")).alias("template"), words(F.col("text")).alias("words"))
@@ -113,7 +117,8 @@ def contaminated_documents(documents: DataFrame, benchmark: DataFrame, share: fl
     filled = held.withColumn("slots", F.transform(F.filter("spots", _is_slot), _values))
     kinds = [F.size(F.array_distinct(c)) for c in ("slots", "slots.item", "slots.document")]
     differing = F.filter("spots", lambda p: _is_slot(p) & (_values(p)["item"] != _values(p)["document"]))
-    filled = filled.withColumns({"consistent": (kinds[0] == kinds[1]) & (kinds[0] == kinds[2]), "differing": differing})
+    consistent = (kinds[0] == kinds[1]) & (kinds[0] == kinds[2]) & ~(F.col("verbatim") & (F.size(differing) > 0))
+    filled = filled.withColumns({"consistent": consistent, "differing": differing})
     literal = F.filter("places", lambda p: ~F.exists("differing", lambda d: d.between(p, p + reach - 1)))
     counted = filled.withColumn("places", F.when(F.col("consistent"), F.col("places")).otherwise(literal)).withColumn("spots", F.array_sort(_spots(reach)))
     same = counted.withColumn("same", F.transform("spots", lambda p: ~F.array_contains("differing", p)))

@@ -1,13 +1,14 @@
 """Document fingerprints: threshold-scaled sketches of five-word shingles.
 
-A sketch keeps every shingle hash below a fixed fraction of the hash range, so
-its size follows the document and two sketches stay comparable, and mergeable by
-union, however unequal their documents are. Short documents would keep too few
-hashes, so at least the ``least`` smallest are kept as well; below the smaller of
-two sketches' bounds both are still complete, which is where they are compared.
-
-A fingerprint is text: the number of distinct shingles in hex, a colon, and the
-kept hashes in ascending order as base64 of big-endian 32-bit integers.
+A sketch keeps every shingle hash below a fixed fraction of the hash range, so its size
+follows the document. Whatever two documents hold, the same hashes were
+kept from both: sketches of very unequal documents can be compared, and the sketch of
+several texts together is the union of theirs. The error of a likeness falls with the
+square root of the hashes kept, so a few words are judged roughly and long texts closely.
+Only a text so short that it has no hash in that range is told apart by its smallest one.
+
+A fingerprint is text: the kept hashes in ascending order as base64 of big-endian 32-bit
+integers; a text without words has an empty one.
 """
 
 from __future__ import annotations
@@ -26,57 +27,53 @@ from pyspark.sql import functions as F
 from sparkmine.llm.words import shingle_hashes, split_words, text_blocks
 
 SHINGLE_WORDS = 5
-FRACTION = 1 / 32
-LEAST = 64
+FRACTION = 1 / 4
 
 _LOWEST_ID = -(2**63)
 
 
 @dataclass
 class Sketch:
-    """``size`` distinct shingles, of which ``kept`` are the smallest hashes."""
+    """The shingle hashes below the fraction, ascending."""
 
-    size: int
     kept: np.ndarray
 
-    def bound(self, fraction: float) -> float:
-        """Every shingle hash up to here was kept."""
-        if len(self.kept) == self.size:
-            return 2.0**32
-        return max(fraction * 2.0**32, float(self.kept[-1]))
+    @staticmethod
+    def of(hashes: np.ndarray, fraction: float = FRACTION) -> Sketch:
+        found = np.unique(hashes)
+        return Sketch(found[: max(1, int(np.searchsorted(found, fraction * 2.0**32)))])
 
     def text(self) -> str:
-        return f"{self.size:x}:{base64.b64encode(self.kept.astype('>u4').tobytes()).decode()}"
+        return base64.b64encode(self.kept.astype(">u4").tobytes()).decode()
 
     @staticmethod
     def parse(fingerprint: str) -> Sketch:
-        size, kept = fingerprint.split(":")
-        return Sketch(int(size, 16), np.frombuffer(base64.b64decode(kept), ">u4").astype(np.uint32))
+        return Sketch(np.frombuffer(base64.b64decode(fingerprint), ">u4").astype(np.uint32))
+
+    def merge(self, other: Sketch, fraction: float = FRACTION) -> Sketch:
+        """The sketch of both texts together, shingles across their border left out."""
+        return Sketch.of(np.concatenate([self.kept, other.kept]), fraction)
 
 
-def sketches(texts: pa.Array, fraction: float = FRACTION, least: int = LEAST, shingle: int = SHINGLE_WORDS) -> list[Sketch]:
+def sketches(texts: pa.Array, fraction: float = FRACTION, shingle: int = SHINGLE_WORDS) -> list[Sketch]:
     """One sketch for each text; null and empty texts have an empty one."""
     words = split_words(texts)
     hashes = words.hashes()
     out = []
     for a, b in zip(words.first[:-1], words.first[1:]):
-        found = np.unique((shingle_hashes(hashes[a:b], shingle) >> np.uint64(32)).astype(np.uint32))
-        below = int(np.searchsorted(found, fraction * 2.0**32))
-        out.append(Sketch(len(found), found[: max(below, least)]))
+        out.append(Sketch.of((shingle_hashes(hashes[a:b], shingle) >> np.uint64(32)).astype(np.uint32), fraction))
     return out
 
 
-def likeness(a: Sketch, b: Sketch, fraction: float = FRACTION) -> tuple[float, float]:
+def likeness(a: Sketch, b: Sketch) -> tuple[float, float]:
     """Estimated Jaccard similarity of two documents, and how much of ``a`` is in ``b``.
 
     Two documents without words are equal (1, 1); one without words shares nothing.
     """
-    if not a.size or not b.size:
-        return (1.0, 1.0) if a.size == b.size else (0.0, 0.0)
-    bound = min(a.bound(fraction), b.bound(fraction))
-    left, right = a.kept[a.kept <= bound], b.kept[b.kept <= bound]
-    both = len(np.intersect1d(left, right, assume_unique=True))
-    return both / max(1, len(left) + len(right) - both), both / max(1, len(left))
+    if not len(a.kept) and not len(b.kept):
+        return 1.0, 1.0
+    both = len(np.intersect1d(a.kept, b.kept, assume_unique=True))
+    return both / max(1, len(a.kept) + len(b.kept) - both), both / max(1, len(a.kept))
 
 
 def _slices(documents: DataFrame, key: str) -> DataFrame:
@@ -109,7 +106,7 @@ def _slices(documents: DataFrame, key: str) -> DataFrame:
     )
 
 
-def fingerprint_report(documents: DataFrame, fraction: float = FRACTION, least: int = LEAST) -> DataFrame:
+def fingerprint_report(documents: DataFrame, fraction: float = FRACTION) -> DataFrame:
     """Fingerprint each whole text and an edited form of it, and compare them.
 
     In the edited form, the last half of the characters (rounded down) makes way for as
@@ -125,16 +122,16 @@ def fingerprint_report(documents: DataFrame, fraction: float = FRACTION, least:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the row whose next document has not come yet
         for block in text_blocks(batches):
-            rows = list(zip(block["slice"].to_pylist(), block["guest"].to_pylist(), block["doc_id"].to_pylist(), block["text"].to_pylist(), sketches(block["text"], fraction, least)))
+            rows = list(zip(block["slice"].to_pylist(), block["guest"].to_pylist(), block["doc_id"].to_pylist(), block["text"].to_pylist(), sketches(block["text"], fraction)))
             if held:
                 rows.insert(0, held)
             pairs = [(a, b) for a, b in zip(rows, rows[1:]) if a[0] == b[0] and not a[1]]
             held = rows[-1]
             halves = [len(a[3]) // 2 for a, _ in pairs]
             edited = [a[3][: len(a[3]) - half] + b[3][:half] for (a, b), half in zip(pairs, halves)]
-            prints = sketches(pa.array(edited, pa.large_string()), fraction, least)
-            to_edited = [likeness(a[4], e, fraction) for (a, _), e in zip(pairs, prints)]
-            to_next = [likeness(a[4], b[4], fraction) for a, b in pairs]
+            prints = sketches(pa.array(edited, pa.large_string()), fraction)
+            to_edited = [likeness(a[4], e) for (a, _), e in zip(pairs, prints)]
+            to_next = [likeness(a[4], b[4]) for a, b in pairs]
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array([a[2] for a, _ in pairs], pa.int64()),

@@ -1,7 +1,7 @@
 """Removal of lines that resemble an earlier line: an exact set-similarity join.
 
-A line is the set of its words. Words are ordered from rare to frequent, where longer words
-count as rarer; two sets as similar as asked for must then share at least SHARED of their first
+A line is the set of its words. Words are ordered from rare to frequent, by counts over the whole
+corpus; two sets as similar as asked for must then share at least SHARED of their first
 few words (the prefix filter), at places and with sizes that leave room for the overlap. The
 few pairs that pass are verified on their words, and the later line goes.
 
@@ -25,6 +25,10 @@ from sparkmine.sources.catalog import bounded_broadcast
 PERCENT = 80
 SHARED = 3
 
+# Words are counted in this many slots by their hash. A rare word that shares its slot with a
+# frequent one is taken for frequent, which costs a few candidates but loses none.
+SLOTS = 1 << 16
+
 # A word at the start of more lines than this is left out where possible.
 COMMON = 2000
 
@@ -36,14 +40,25 @@ def _plain(text: Column) -> Column:
     return F.lower(text)
 
 
-def _rank(word: Column) -> Column:
-    """A hash of the word that is smaller the longer the word is."""
-    return F.shiftrightunsigned(F.xxhash64(word), 7) - F.least(F.octet_length(word), F.lit(63)) * F.lit(2**57)
+def _slot(word_hash: Column) -> Column:
+    return word_hash.bitwiseAND(F.lit(SLOTS - 1)).cast("int")
+
+
+def _frequencies(texts: DataFrame) -> Column:
+    """How frequent the words of each slot are in all texts, in steps of doubling, as one array."""
+    word = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
+    counts = texts.select(word).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
+    steps = dict(counts.select("slot", F.floor(F.log2("count")).cast("int")).collect())  # at most SLOTS numbers
+    return F.split(F.lit(",".join(str(steps.get(i, 0)) for i in range(SLOTS))), ",").cast("array<int>")
+
 
+def _ranks(line: Column, frequencies: Column) -> Column:
+    """The distinct words of a plain line as hashes that are smaller the rarer the word is."""
+    def rank(word_hash: Column) -> Column:
+        return F.shiftrightunsigned(word_hash, 7) + F.get(frequencies, _slot(word_hash)) * F.lit(2**57)
 
-def _ranks(line: Column) -> Column:
-    """The distinct words of a plain line as ranks, the rarest first."""
-    return F.sort_array(F.array_remove(F.array_distinct(F.transform(F.split(line, " "), _rank)), _rank(F.lit(""))))
+    hashes = F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)))
+    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), rank))
 
 
 def _shared(percent: int) -> int:
@@ -54,10 +69,10 @@ def _shared(percent: int) -> int:
     return min(SHARED, -(-percent // max(100 - percent, 1)))
 
 
-def _line_sets(texts: DataFrame, percent: int) -> DataFrame:
+def _line_sets(texts: DataFrame, percent: int, frequencies: Column) -> DataFrame:
     """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words."""
     lines = texts.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
-    sets = lines.select("doc_id", "line_no", _ranks(F.col("line")).alias("words"))
+    sets = lines.select("doc_id", "line_no", _ranks(F.col("line"), frequencies).alias("words"))
     size = F.size("words")
     first = F.when(100 * size >= percent * (size + 1), size - F.ceil(size * percent / 100) + _shared(percent)).otherwise(0).cast("int")
     return write_table(
@@ -77,13 +92,13 @@ def _candidates(left: DataFrame, right: DataFrame, percent: int, shared: Column)
     return pairs.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other")).agg(F.count("*").alias("n"), F.min(shared).alias("least")).where("n >= least").select("key", "other")
 
 
-def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int, frequencies: Column) -> DataFrame:
     """Verify pairs on the words of their lines; return the keys of the later lines."""
     keys = write_table(pairs, "line_pairs")
     wanted = keys.select("key").unionByName(keys.select(F.col("other").alias("key"))).distinct().join(firsts, "key")
     numbers = write_table(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted_lines")
     found = texts.join(bounded_broadcast(numbers), "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    found = found.where(F.array_contains("wanted", F.col("line_no"))).select("doc_id", "line_no", _ranks(_plain(F.col("line"))).alias("words"))
+    found = found.where(F.array_contains("wanted", F.col("line_no"))).select("doc_id", "line_no", _ranks(_plain(F.col("line")), frequencies).alias("words"))
     words = write_table(found.withColumn("key", F.xxhash64("words")), "line_words")
     a, b = words.alias("a"), words.alias("b")
     shared = F.size(F.array_intersect("a.words", "b.words"))
@@ -103,21 +118,24 @@ def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFr
     that share one are treated alike.
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
-    sets, least_shared = _line_sets(texts, percent), _shared(percent)
+    frequencies = _frequencies(texts)
+    sets, least_shared = _line_sets(texts, percent, frequencies), _shared(percent)
     filled = sets.where(F.col("size") > 0)
     firsts = write_table(filled.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
     distinct = filled.where(F.size("rarest") > 0).join(firsts, ["key", "key2", "doc_id", "line_no"], "left_semi")
-    prefixes = write_table(distinct.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token")), "line_prefixes")
+    prefixes = distinct.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token"))
     leaders = prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
     shared = write_table(prefixes.join(leaders, "token"), "shared_prefixes")
-    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(least_shared)), firsts, texts, percent), "similar_lines")
+    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(least_shared)), firsts, texts, percent, frequencies), "similar_lines")
 
     # A match shares least_shared words; a line with fewer common ones shares another with it.
+    # Shared words are common in both lines, so no more are left out than either has.
     common = F.count(F.when(F.col("n") > COMMON, 1)).over(Window.partitionBy("key"))
     marked = shared.withColumn("common", common).where((F.col("n") <= COMMON) | (F.col("common") >= least_shared))
-    left_out = F.least(*(F.when(F.col(f"{side}.common") < least_shared, F.col(f"{side}.common")).otherwise(least_shared - 1) for side in "ab"))
+    fewest = F.least("a.common", "b.common")
+    left_out = F.when(fewest < least_shared, fewest).otherwise(0)
     rest = marked.join(near_first, "key", "left_anti")
-    near_others = _similar(_candidates(rest, marked, percent, least_shared - left_out), firsts, texts, percent)
+    near_others = _similar(_candidates(rest, marked, percent, least_shared - left_out), firsts, texts, percent, frequencies)
 
     similar = near_first.unionByName(near_others).distinct().withColumn("similar", F.lit(True))
     lines = sets.join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"], "left").join(similar, "key", "left")

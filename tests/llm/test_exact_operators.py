@@ -8,12 +8,13 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkmine.llm.components import connected_components
-from sparkmine.llm.fingerprints import fingerprint_report
+from sparkmine.llm.fingerprints import Sketch, fingerprint_report, likeness, sketches
 from sparkmine.llm.near_duplicates import near_duplicate_components
 from sparkmine.llm.packing import pack_documents, plan_sequences
 from sparkmine.llm.repeated_passages import remove_repeated_passages
@@ -131,6 +132,27 @@ def test_fingerprints_follow_the_edited_text(spark):
     assert all((prints[a] == prints[b]) for a in texts for b in texts if texts[a] == texts[b])
 
 
+def test_likeness_estimates_shared_shingles():
+    rng = random.Random(1)
+    vocabulary = [f"w{i}" for i in range(3000)]
+    base = [rng.choice(vocabulary) for _ in range(4000)]
+
+    def shingles(words):
+        return {tuple(words[i : i + 5]) for i in range(len(words) - 4)}
+
+    texts = [base, base[:400], base[1000:] + [rng.choice(vocabulary) for _ in range(1000)], [rng.choice(vocabulary) for _ in range(900)]]
+    found = sketches(pa.array([" ".join(t) for t in texts]))
+    for a, words_a in zip(found, texts):
+        for b, words_b in zip(found, texts):
+            left, right = shingles(words_a), shingles(words_b)
+            near, contained = likeness(a, b)
+            assert abs(near - len(left & right) / len(left | right)) < 0.05 and abs(contained - len(left & right) / len(left)) < 0.12
+    halves = sketches(pa.array([" ".join(base[:2004]), " ".join(base[2000:])]))
+    assert halves[0].merge(halves[1]).text() == found[0].text() == Sketch.parse(found[0].text()).text()
+    empty, none = sketches(pa.array(["", None]))
+    assert likeness(empty, none) == (1, 1) and likeness(empty, found[0]) == likeness(found[0], empty) == (0, 0)
+
+
 def test_packing_keeps_every_token(spark):
     library = Tokenizer.from_file(_vocabulary("word_bpe_49k.json"))
     found = pack_documents(spark.createDataFrame(ROWS, COLUMNS), _vocabulary("word_bpe_49k.json"), capacity=256).collect()

@@ -87,6 +87,14 @@ def test_benchmark_items_after_any_text(spark):
     assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(1, 1), (2, 2), (4, 1), (5, 3), (7, 2)}
 
 
+def test_short_benchmark_items_need_the_same_words(spark):
+    # Items and texts made up for the test.
+    items = [(1, "Yes"), (2, "Paris"), (3, "7"), (4, "What is 3 + 4?"), (5, "Anna Smith met Bob Jones")]
+    texts = [(1, "Yes, Paris has 7 bridges."), (2, "He asked: What is 3 + 4?"), (3, "What is 8 + 9?"), (4, "Then Anna Smith met Bob Jones."), (5, "Then Carl Kent met Dora Lane.")]
+    documents, benchmark = spark.createDataFrame(texts, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in contaminated_documents(documents, benchmark).collect()} == {(2, 4), (4, 5)}
+
+
 def test_parts_of_long_benchmark_items(spark):
     # An item of made-up words; its names and numbers make some of its words slots.
     item = [f"{'Xy' if i % 5 == 0 else 'w'}{'abcdefghij'[i // 10]}{'klmnopqrst'[i % 10]}" for i in range(60)]
