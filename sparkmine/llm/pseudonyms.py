@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sparkmine.llm.columns import unused
+
 ROUNDS = 8
 
 # Card-like numbers of 13 to 19 digits, also in groups, phone numbers with country code or area
@@ -44,7 +46,9 @@ def _permuted(value: Column, low: Column, high: Column, kind: str, key: str) ->
 
     def turn(state: Column, number: Column) -> Column:
         def mask(part: Column, size: Column) -> Column:
-            return F.pmod(F.xxhash64(F.lit(key), F.lit(kind), number, low, high, part), size)
+            # Without the key, a SHA-256 digest tells nothing about it, nor about other values.
+            digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(kind), number, low, high, part), 256)
+            return F.pmod(F.conv(F.substring(digest, 1, 15), 16, 10).cast("long"), size)
 
         left = F.when(number % 2 == 1, F.pmod(state["left"] + mask(state["right"], low), low)).otherwise(state["left"])
         right = F.when(number % 2 == 0, F.pmod(state["right"] + mask(state["left"], high), high)).otherwise(state["right"])
@@ -129,7 +133,10 @@ def _mail(value: Column, key: str) -> Column:
 
 
 def pseudonym(value: Column, key: str) -> Column:
-    """The pseudonym of a value that PERSONAL matches; values that fail validation stay."""
+    """The pseudonym of a value that PERSONAL matches; values that fail validation stay.
+
+    Long numbers are cards only with a valid Luhn sum, so order numbers and times stay.
+    """
     octets_fit = F.forall(F.split(value, r"\."), lambda p: p.cast("int") < 256)
     return (
         F.when(F.contains(value, F.lit("@")), _mail(value, key))
@@ -139,7 +146,7 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(F.contains(value, F.lit(".")), F.when(octets_fit, _address(value, key)).otherwise(value))
         .when(value.rlike(rf"^{IDENTITY}$"), _spread(value, "identity", key))
         .when(value.rlike("[ -]"), _grouped_card(value, key))
-        .otherwise(_card(value, key))
+        .otherwise(F.when(luhn_sum(value) == 0, _card(value, key)).otherwise(value))
     )
 
 
@@ -151,8 +158,9 @@ def pseudonymise(documents: DataFrame, key: str) -> DataFrame:
     """
     values = F.regexp_extract_all("text", F.lit(PERSONAL), 0)
     between = F.split("text", PERSONAL)
-    found = documents.drop("n_values").withColumn("found_values", F.when(F.col("text").rlike(r"[\d@]"), values))
-    changed = F.transform("found_values", lambda v: pseudonym(v, key))
+    held = unused(documents, "found_values")
+    found = documents.drop("n_values").withColumn(held, F.when(F.col("text").rlike(r"[\d@]"), values))
+    changed = F.transform(held, lambda v: pseudonym(v, key))
     text = F.array_join(F.transform(between, lambda part, i: F.concat(part, F.coalesce(F.get(changed, i), F.lit("")))), "")
-    columns = [F.when(F.size("found_values") > 0, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in documents.drop("n_values").columns]
-    return found.select(*columns, F.greatest(F.size("found_values"), F.lit(0)).alias("n_values"))
+    columns = [F.when(F.size(held) > 0, text).otherwise(F.col("text")).alias("text") if c == "text" else F.col(c) for c in documents.drop("n_values").columns]
+    return found.select(*columns, F.greatest(F.size(held), F.lit(0)).alias("n_values"))

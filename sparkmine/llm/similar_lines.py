@@ -19,6 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from sparkmine.llm.columns import unused
 from sparkmine.plans.output import write_table
 from sparkmine.sources.catalog import bounded_broadcast
 
@@ -144,10 +145,11 @@ def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFr
     marks = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(2 * F.col("line_no") + F.col("gone"))).alias("marks"), F.sum("gone").cast("int").alias("n_gone")).where("n_gone > 0")
 
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
-    kept = F.zip_with(F.split("text", "\n"), "marks", lambda line, mark: F.when(mark % 2 == 0, line))
-    found = documents.select(columns).join(marks.withColumnRenamed("doc_id", "marked_doc"), F.col("doc_id") == F.col("marked_doc"), "left")
+    marked, gone_lines, n_gone = (unused(documents, c) for c in ("marked_doc", "gone_lines", "n_gone"))
+    kept = F.zip_with(F.split("text", "\n"), gone_lines, lambda line, mark: F.when(mark % 2 == 0, line))
+    found = documents.select(columns).join(marks.toDF(marked, gone_lines, n_gone), F.col("doc_id") == F.col(marked), "left")
     return found.select(
-        *(F.when(F.col("marks").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in columns),
+        *(F.when(F.col(gone_lines).isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text") if c == "text" else F.col(c) for c in columns),
         F.coalesce(F.length("text") - F.length(F.replace("text", F.lit("\n"), F.lit(""))) + 1, F.lit(0)).alias("n_lines"),
-        F.coalesce("n_gone", F.lit(0)).alias("n_removed"),
+        F.coalesce(n_gone, F.lit(0)).alias("n_removed"),
     )

@@ -108,9 +108,9 @@ def test_similar_lines_match_all_pairs(spark, percent):
             if words:
                 earlier.append(words)
         expected[i] = "\n".join(kept)
-    documents = spark.createDataFrame(ROWS, COLUMNS).withColumns({"n_lines": F.lit("old"), "size": F.lit(1)})
+    documents = spark.createDataFrame(ROWS, COLUMNS).withColumns({"n_lines": F.lit("old"), "size": F.lit(1), "gone_lines": F.lit(2), "marked_doc": F.lit(3)})
     found = remove_similar_lines(documents, percent)
-    assert found.columns == ["doc_id", "text", "size", "n_lines", "n_removed"]
+    assert found.columns == ["doc_id", "text", "size", "gone_lines", "marked_doc", "n_lines", "n_removed"]
     assert {r.doc_id: r.text for r in found.collect()} == expected
 
 

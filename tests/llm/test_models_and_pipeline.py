@@ -47,6 +47,14 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert days.distinct().count() == 73170
 
 
+def test_numbers_that_are_not_personal_stay(spark):
+    # An order number, a book number and a time in milliseconds, made up for the test.
+    text = "order 1234567890123456, book 9783161484101, at 1700000000000"
+    documents = spark.createDataFrame([(1, text)], "doc_id long, text string").withColumn("found_values", F.lit("x"))
+    found = pseudonymise(documents, "key").first()
+    assert (found.text, found.found_values) == (text, "x")
+
+
 def test_pseudonyms_of_every_spelling(spark):
     # Public test card numbers, and phone numbers and dates made up for the test.
     values = ["4111 1111 1111 1111", "4111-1111-1111-1111", "3782 822463 10005", "+44 20 7946 0958", "+33 1 23 45 67 89", "(555) 123-4567", "555-123-4567", "+49 30 12345678", "+1 (555) 555-0100", "+44 (0)20 7946 0958", "31.12.1999", "12/31/1999", "31/12/1999", "31-12-1999"]
