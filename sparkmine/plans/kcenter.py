@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sparkmine.operators import grid
+from sparkmine.operators import grid, neighbors
 from sparkmine.operators.farthest_first import (
     PLANAR,
     VECTOR,
@@ -24,7 +24,7 @@ from sparkmine.operators.farthest_first import (
 from sparkmine.operators.metric_outliers import vector_outliers
 from sparkmine.operators.selection import top_per_group
 from sparkmine.plans.output import write_table
-from sparkmine.session import run_folder
+from sparkmine.session import checkpoint_root, run_folder
 from sparkmine.sources.catalog import bounded_broadcast
 from sparkmine.sources.points import points_with_settings
 from sparkmine.sources.tables import read_table
@@ -140,6 +140,31 @@ def farthest_from_centers(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranked.select("set_id", F.col("rank").cast("int").alias("rank"), "point_id", "x", "y", "dist")
 
 
+def cluster_clean_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every point with its cluster's center, where exact outliers neither form nor join clusters.
+
+    A far-off point would claim a center of its own and stretch the radius, so the
+    (D, M) outliers of a set are set aside first; they have no center.
+    """
+    keys = ["set_id", "dist_threshold", "min_neighbors"]
+    pts = _points(spark, tables_dir).where(F.col("dist_threshold") > 0)
+    outlying = neighbors.neighbor_counts_by_coordinate(
+        neighbors.coordinate_weights(pts, keys), keys, at_most="min_neighbors"
+    ).select("set_id", "x", "y", F.lit(True).alias("is_outlier"))
+    checkpoint_root(spark)
+    marked = pts.join(outlying, ["set_id", "x", "y"], "left").checkpoint()
+    clean = marked.where(F.col("is_outlier").isNull())
+    centers = _final_centers(clean, PLANAR_KEYS, "point_id", PLANAR).checkpoint()
+    names = centers.select("set_id", "center_rank", F.col("point_id").alias("center_id"))
+    assigned = nearest(clean, centers.select("set_id", "center_rank", "x", "y"), SET, PLANAR).join(
+        bounded_broadcast(names), ["set_id", "center_rank"]
+    )
+    return assigned.select("set_id", "point_id", F.lit(False).alias("is_outlier"), "center_id", "dist").unionByName(
+        marked.where("is_outlier").select("set_id", "point_id", "is_outlier", F.lit(None).cast("long").alias("center_id"),
+                                          F.lit(None).cast("double").alias("dist"))
+    )
+
+
 def _auto_radius(spark: SparkSession, tables_dir: str):
     pts = _points(spark, tables_dir)
     centers = _final_centers(pts, PLANAR_KEYS, "point_id", PLANAR)

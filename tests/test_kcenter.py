@@ -20,6 +20,8 @@ from sparkmine.operators.farthest_first import (
     nearest_center,
 )
 from sparkmine.plans import events, kcenter
+from sparkmine.plans.outliers import exact_outliers
+from sparkmine.sources.points import usable_points
 from sparkmine.sources.vectors import usable_vectors
 
 
@@ -189,3 +191,29 @@ def test_vector_auto_radius_outliers(spark, data_root, folder):
             if near <= at_most[set_id]:
                 expected.add((set_id, vec_id, near))
     assert {tuple(r) for r in kcenter.vector_auto_radius_outliers(spark, tables).collect()} == expected
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_outliers_take_no_part_in_clusters(spark, data_root, folder):
+    tables = os.path.join(data_root, folder)
+    outliers = {(r.set_id, r.point_id) for r in exact_outliers(spark, tables).collect()}
+    sets = {r.set_id: r for r in spark.read.parquet(f"{tables}/point_sets.parquet").collect() if r.dist_threshold}
+    clean = {}
+    for r in usable_points(spark.read.parquet(f"{tables}/points.parquet")).collect():
+        if r.set_id in sets and (r.set_id, r.point_id) not in outliers:
+            clean.setdefault(r.set_id, {})[r.point_id] = (r.x, r.y)
+    expected = {(set_id, point_id): (True, None, None) for set_id, point_id in outliers}
+    for set_id, points in clean.items():
+        k, shards = sets[set_id].k_centers, sets[set_id].shards
+        core = []
+        for shard in range(shards):
+            if members := [(i, c) for i, c in points.items() if i % shards == shard]:
+                core += brute_traversal(members, k)[0]
+        centers, _ = brute_traversal([(i, points[i]) for i in core], k)
+        for i, (x, y) in points.items():
+            gaps = [(math.sqrt((x - cx) * (x - cx) + (y - cy) * (y - cy)), n) for n, (cx, cy) in enumerate(points[c] for c in centers)]
+            dist, nearest_rank = min(gaps)
+            expected[set_id, i] = (False, centers[nearest_rank], dist)
+    found = kcenter.cluster_clean_points(spark, tables).collect()
+    assert len(found) == len(expected)
+    assert {(r.set_id, r.point_id): (r.is_outlier, r.center_id, r.dist) for r in found} == expected
