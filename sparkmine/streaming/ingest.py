@@ -10,8 +10,7 @@ Each micro-batch:
    only the blocks the batch touches) and lands the rest in ``occurrences``;
 4. appends summary state computed from the fresh occurrences only: counts per
    block, counts per item and block, the earliest sticky admission per item
-   and block, the reservoir candidates of each block, and a Misra-Gries
-   summary per stream.
+   and block, and the reservoir candidates of each block.
 
 All outputs are per-batch folders overwritten on replay, so a restart at any
 point neither loses nor doubles a row.
@@ -58,10 +57,6 @@ CANDIDATE = T.StructType([
     T.StructField("stream_id", T.LongType()), T.StructField("block", T.LongType()),
     T.StructField("seq", T.LongType()), T.StructField("item", T.LongType()),
 ])
-SUMMARY = T.StructType([
-    T.StructField("stream_id", T.LongType()), T.StructField("item", T.LongType()),
-    T.StructField("est_freq", T.LongType()),
-])
 
 
 class ItemEventIngest:
@@ -103,12 +98,6 @@ class ItemEventIngest:
     def candidates(self) -> DataFrame:
         return self.log.read("candidates", CANDIDATE).drop("batch_id")
 
-    def summary(self, before: int | None = None) -> DataFrame:
-        """The latest Misra-Gries summary of every stream (from batches < ``before`` if given)."""
-        raw = self.log.read("summary", SUMMARY, before=before)
-        latest = raw.groupBy("stream_id").agg(F.max("batch_id").alias("batch_id"))
-        return raw.join(latest, ["stream_id", "batch_id"]).where(F.col("item").isNotNull()).drop("batch_id")
-
     # ------------------------------------------------------------- one batch
     def _usable_blocks(self, batch_id: int) -> DataFrame:
         """Per stream, the last block that can still hold prefix positions."""
@@ -184,16 +173,6 @@ class ItemEventIngest:
         with_draw = drawn.withColumns({"_u": uniform_draw(self.seed, RESERVOIR_TAG, "seq"), "_m": fq.reservoir_size()})
         picked = smallest_per_group(with_draw, ["stream_id", "block"], uniform_bucket("_u"), ["_u", "seq"], "_m")
         log.write(picked.select("stream_id", "block", "seq", "item"), "candidates", batch_id)
-        # Occurrences below position n_items are in the final prefix whatever arrives later.
-        certain = drawn.where(F.col("seq") < F.col("n_items"))
-        merged = self.summary(before=batch_id).unionByName(
-            fq.item_counts(certain, ["stream_id"]).withColumnRenamed("freq", "est_freq")
-        )
-        totals = merged.groupBy("stream_id", "item").agg(F.sum("est_freq").alias("freq"))
-        summary = fq.misra_gries(totals, self.settings, ["stream_id"])
-        # A row without an item marks the batch even where every counter cancels out.
-        marks = self.settings.select("stream_id", F.lit(None).cast("long").alias("item"), F.lit(0).cast("long").alias("est_freq"))
-        log.write(summary.select(*marks.columns).unionByName(marks), "summary", batch_id)
 
     # ----------------------------------------------------------------- run
     def run(self, stream: DataFrame, checkpoint: str) -> None:

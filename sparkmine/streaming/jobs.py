@@ -20,6 +20,7 @@ from sparkmine.plans.output import write_table
 from sparkmine.session import run_folder
 from sparkmine.sources.items import stream_settings
 from sparkmine.sources.tables import read_table
+from sparkmine.streaming.bounded import PrefixSummary
 from sparkmine.streaming.ingest import ItemEventIngest
 from sparkmine.streaming.sources import table_stream
 
@@ -132,18 +133,6 @@ class PrefixParts:
         )
         return first.join(est, ["stream_id", "item"]).select("stream_id", "item", "first_seq", "est_freq")
 
-    def approx_frequent(self) -> DataFrame:
-        """Misra-Gries estimates: the streamed summary merged with prefix positions at or after ``n_items``."""
-        late = (
-            self.rows().join(self.settings.select("stream_id", "n_items"), "stream_id")
-            .where(F.col("seq") >= F.col("n_items"))
-            .groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("est_freq"))
-        )
-        totals = self.ingest.summary().unionByName(late).groupBy("stream_id", "item").agg(
-            F.sum("est_freq").alias("freq")
-        )
-        return fq.misra_gries(totals, self.settings, STREAM)
-
 
 def _parts(spark: SparkSession, tables_dir: str, name: str) -> PrefixParts:
     ingest, settings = drain_item_events(spark, tables_dir, name)
@@ -186,14 +175,19 @@ def stream_item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-def stream_approx_frequent_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Epsilon-approximate frequent items of each prefix from a bounded Misra-Gries summary."""
-    parts = _parts(spark, tables_dir, "stream_approx_frequent_items")
-    return (
-        parts.approx_frequent().join(parts.sizes.select("stream_id", "phi", "epsilon", "t"), STREAM)
-        .where(F.col("est_freq") >= (F.col("phi") - F.col("epsilon")) * F.col("t"))
-        .select("stream_id", "item", "est_freq")
-    )
+def stream_approx_frequent_items(
+    spark: SparkSession, tables_dir: str, root: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Epsilon-approximate frequent items of each prefix from a summary whose size does not grow with the stream.
+
+    ``root`` (default: a fresh run folder) holds checkpoint and summary; a later
+    call with the same ``root`` resumes from them.
+    """
+    root = root or run_folder(spark, "stream_approx_frequent_items")
+    settings = stream_settings(read_table(spark, tables_dir, "item_streams")).drop("delta").cache()
+    summary = PrefixSummary(spark, root, settings)
+    summary.run(table_stream(spark, tables_dir, "item_events", max_files_per_trigger), f"{root}/checkpoint")
+    return summary.frequent()
 
 
 def sticky_over_time(prefix: DataFrame, sizes: DataFrame, tenths: int = 10) -> DataFrame:

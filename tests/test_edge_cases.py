@@ -1,6 +1,5 @@
 """Rows and tables at the edge of what the jobs accept."""
 
-import datetime
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,9 +9,7 @@ from sparkmine.plans import events
 from sparkmine.plans.quality import item_stream_quality_table
 from sparkmine.sources.catalog import bounded_broadcast
 from sparkmine.sources.points import event_points
-from sparkmine.streaming.ingest import ItemEventIngest
-
-EVENT_ROW = "stream_id long, seq long, payload string, sent_at timestamp_ntz, received_at timestamp_ntz"
+from sparkmine.streaming.bounded import PrefixSummary
 
 
 def _empty_copy(spark, data_root, names):
@@ -43,13 +40,12 @@ def test_huge_coordinates_keep_their_cell(spark):
 
 
 def test_summary_survives_a_batch_that_cancels_every_counter(spark):
-    settings = spark.createDataFrame([(1, 8, 0.6, 0.5, 0.1)], "stream_id long, n_items long, phi double, epsilon double, delta double")
-    ingest = ItemEventIngest(spark, tempfile.mkdtemp(prefix="ingest-"), settings)
-    moment = datetime.datetime(2024, 1, 1)
-    batches = [[(0, "10"), (1, "20")]] + [[(seq, "30")] for seq in range(2, 8)]
+    settings = spark.createDataFrame([(1, 8, 0.6, 0.5)], "stream_id long, n_items long, phi double, epsilon double")
+    summary = PrefixSummary(spark, tempfile.mkdtemp(prefix="summary-"), settings)
+    batches = [[(seq, str(10 * seq)) for seq in range(5)], [(seq, "30") for seq in range(5, 8)]]
     for number, batch in enumerate(batches):
-        ingest.process(spark.createDataFrame([(1, seq, item, moment, moment) for seq, item in batch], EVENT_ROW), number)
-    assert [(r["item"], r["est_freq"]) for r in ingest.summary().collect()] == [(30, 5)]
+        summary.process(spark.createDataFrame([(1, *row) for row in batch], "stream_id long, seq long, payload string"), number)
+    assert [(r["item"], r["est_freq"]) for r in summary.frequent().collect()] == [(30, 3)]
 
 
 def test_stream_without_records_misses_nothing(spark, data_root):

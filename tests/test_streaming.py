@@ -9,9 +9,11 @@ import time
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sparkmine.plans import frequent_items as batch
 from sparkmine.streaming import jobs, jobs_sql
+from sparkmine.streaming.bounded import COUNTERS, PARTS, SEEN, PrefixSummary
 from sparkmine.streaming.hourly import stream_hourly_frequent_items
 from sparkmine.streaming.jobs import PrefixParts, drain_item_events
 from tests.oracle import assert_same, duckdb_result, rows
@@ -106,14 +108,48 @@ def test_hourly_counts_survive_a_restart(spark, data_root):
     assert_same(report, duckdb_result(source, jobs_sql.STREAM_HOURLY_FREQUENT_ITEMS_SQL))
 
 
-def test_approx_frequent_bounds(spark, streamed):
-    source, parts, _ = streamed
-    estimates = {(r.stream_id, r.item): r.est_freq for r in parts.approx_frequent().collect()}
-    sizes = {r.stream_id: r for r in parts.sizes.collect()}
-    for r in batch.item_counts(spark, source).collect():
-        s = sizes[r.stream_id]
-        est = estimates.get((r.stream_id, r.item), 0)
-        assert r.freq - s.epsilon * s.t <= est <= r.freq
+@pytest.mark.parametrize("folder,files", [("odd", 5), ("odd", 1), ("sf0.001", 3)])
+def test_approx_frequent_items_keep_their_bounds_across_restarts(spark, data_root, folder, files):
+    source = os.path.join(data_root, folder)
+    target, staged = _split_log(source, files)
+    root = tempfile.mkdtemp(prefix="bounded-state-")
+    for upto in sorted({(files + 1) // 2, files}):
+        _release(target, staged, upto)
+        result = jobs.stream_approx_frequent_items(spark, target, root, max_files_per_trigger=1)
+    found = {(r.stream_id, r.item): r.est_freq for r in result.collect()}
+    sizes = {r.stream_id: r for r in batch.stream_inputs(spark, source)[1].collect()}
+    counts = {(r.stream_id, r.item): r.freq for r in batch.item_counts(spark, source).collect()}
+    assert counts and set(found) <= set(counts)
+    for (stream, item), freq in counts.items():
+        s, est = sizes[stream], found.get((stream, item))
+        assert est is not None or freq < s.phi * s.t
+        assert est is None or (freq >= (s.phi - s.epsilon) * s.t and freq - s.epsilon * s.t <= est <= freq)
+
+
+def _summary_after(spark, length, step, declared):
+    """The summary of one made-up stream, delivered in steps with repeats; every tenth payload is invalid from 80 % on."""
+    settings = spark.createDataFrame([(1, declared, 0.2, 0.1)], "stream_id long, n_items long, phi double, epsilon double")
+    summary = PrefixSummary(spark, tempfile.mkdtemp(prefix="bounded-"), settings)
+    payload = F.when((F.col("id") % 10 == 3) & (F.col("id") > 0.8 * declared), "x").when(F.col("id") % 4 == 0, "7").otherwise(
+        F.col("id").cast("string")
+    )
+    for number, start in enumerate(range(0, length, step)):
+        rows = spark.range(max(0, start - 100), min(length, start + step))
+        summary.process(rows.select(F.lit(1).cast("long").alias("stream_id"), F.col("id").alias("seq"), payload.alias("payload")), number)
+    return summary
+
+
+def test_bounded_summary_does_not_grow_with_the_stream(spark):
+    sizes = []
+    for declared in (100_000, 400_000):
+        summary = _summary_after(spark, declared * 5 // 4, declared // 2, declared)
+        assert summary.state("seen", SEEN).count() <= 3
+        sizes.append(summary.state("parts", PARTS).count())
+        assert summary.state("counters", COUNTERS).count() <= 20 * sizes[-1]
+        (row,) = summary.frequent().collect()
+        assert row.item == 7 and 0.15 * declared <= row.est_freq <= 0.2501 * declared + 1000
+        assert summary.state("parts", PARTS).agg(F.sum("n")).first()[0] >= declared
+    assert sizes[0] == sizes[1]
 
 
 def test_stream_item_counts_match_landing(spark, data_root):
@@ -121,7 +157,6 @@ def test_stream_item_counts_match_landing(spark, data_root):
     got = jobs.stream_item_counts(spark, source)
     from sparkmine.sources.items import occurrences
     from sparkmine.sources.tables import read_table
-    from pyspark.sql import functions as F
 
     expected = occurrences(read_table(spark, source, "item_events")).groupBy("stream_id", "item").agg(
         F.count(F.lit(1)).alias("freq"), F.max("seq").alias("last_seq")
