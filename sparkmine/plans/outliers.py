@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sparkmine.operators import grid, neighbors
+from sparkmine.operators import density, grid, neighbors
 from sparkmine.operators.clear_days import outlier_spans
 from sparkmine.operators.radius_counts import counts_within
 from sparkmine.operators.selection import top_per_group
@@ -256,3 +256,11 @@ def outliers_by_load_day(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum(F.col("new") - F.col("resolved")).over(so_far).alias("outliers"),
         F.col("new").alias("new_outliers"), F.col("resolved").alias("resolved_outliers"),
     )
+
+
+def density_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per set, clusters of any shape among the points that are no outliers, and the outliers at their edges."""
+    points = _points(spark, tables_dir).where(F.col("dist_threshold") > 0).select(*EXACT_KEYS, "point_id", "x", "y")
+    return density.density_clusters(points, EXACT_KEYS, "min_neighbors").select(
+        "set_id", "point_id", "is_outlier", "cluster_id"
+    )
