@@ -7,7 +7,7 @@ Each micro-batch:
    landed occurrences in blocks up to ``b`` (blocks of 65,536 positions),
    nothing beyond block ``b`` can enter its first-``n`` prefix;
 3. removes positions already landed by earlier batches (an anti-join that reads
-   only the blocks the batch touches) and lands the rest in ``occurrences``;
+   only the range of positions the batch touches) and lands the rest in ``occurrences``;
 4. appends summary state computed from the fresh occurrences only: counts per
    block, counts per item and block, the earliest sticky admission per item
    and block, and the reservoir candidates of each block.
@@ -35,7 +35,10 @@ OCCURRENCE = T.StructType([
     T.StructField("item", T.LongType()),
     T.StructField("sent_at", T.TimestampNTZType()),
     T.StructField("received_at", T.TimestampNTZType()),
+    T.StructField("block", T.LongType()),
 ])
+# Blocks per folder of landed occurrences: 2**28 positions.
+FOLDER_BLOCKS = 1 << 12
 REJECT = T.StructType([
     T.StructField("stream_id", T.LongType()),
     T.StructField("seq", T.LongType()),
@@ -76,7 +79,10 @@ class ItemEventIngest:
 
     # -------------------------------------------------------------- reading
     def occurrences(self) -> DataFrame:
-        return self.log.read("occurrences", OCCURRENCE, partition_by=["block"]).drop("batch_id")
+        return self._landed().drop("batch_id", "span")
+
+    def _landed(self, before: int | None = None) -> DataFrame:
+        return self.log.read("occurrences", OCCURRENCE, before=before, partition_by=["span"])
 
     def rejects(self) -> DataFrame:
         return self.log.read("rejects", REJECT).drop("batch_id").dropDuplicates(["stream_id", "seq"])
@@ -129,6 +135,7 @@ class ItemEventIngest:
             .select("stream_id", "seq", "item", "sent_at", "received_at")
             .dropDuplicates(["stream_id", "seq"])
             .withColumn("block", dense_bucket("seq"))
+            .withColumn("span", F.floor(F.col("block") / FOLDER_BLOCKS))
         )
         if self.cut:
             bounds = self._usable_blocks(batch_id)
@@ -138,15 +145,16 @@ class ItemEventIngest:
             ).drop("last_block")
         valid = valid.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            touched = [r["block"] for r in valid.select("block").distinct().collect()]
+            # The folders and the file statistics of ``seq`` keep the search to where the batch lands.
+            touched = valid.agg(*[f(c) for c in ("span", "seq") for f in (F.min, F.max)]).first()
             landed = (
-                self.log.read("occurrences", OCCURRENCE, before=batch_id, partition_by=["block"])
-                .where(F.col("block").isin(touched))
+                self._landed(before=batch_id)
+                .where(F.col("span").between(*map(F.lit, touched[:2])) & F.col("seq").between(*map(F.lit, touched[2:])))
                 .select("stream_id", "seq")
             )
             fresh = valid.join(landed, ["stream_id", "seq"], "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
             try:
-                self.log.write(fresh, "occurrences", batch_id, partition_by=["block"])
+                self.log.write(fresh, "occurrences", batch_id, partition_by=["span"])
                 self._write_state(fresh, batch_id)
             finally:
                 fresh.unpersist()

@@ -59,11 +59,9 @@ class PrefixParts:
         straddle = blocks.where(F.col("before") + F.col("n") > F.col("n_items")).select(
             "stream_id", "block", (F.col("n_items") - F.col("before")).alias("k_rem")
         )
-        straddle_blocks = [r["block"] for r in straddle.select("block").distinct().collect()]
         rank = F.row_number().over(Window.partitionBy("stream_id", "block").orderBy("seq"))
         self.edge_rows = (
-            ingest.occurrences().where(F.col("block").isin(straddle_blocks))
-            .join(straddle, ["stream_id", "block"])
+            ingest.occurrences().join(straddle, ["stream_id", "block"])
             .withColumn("_rank", rank)
             .where(F.col("_rank") <= F.col("k_rem"))
             .select("stream_id", "block", "seq", "item")
@@ -116,10 +114,8 @@ class PrefixParts:
             .where(F.col("block") > F.col("first_block"))
             .groupBy("stream_id", "item").agg(F.sum("freq").alias("c"))
         )
-        first_blocks = [r["first_block"] for r in first.select("first_block").distinct().collect()]
         in_first_block = (
-            self.ingest.occurrences().where(F.col("block").isin(first_blocks))
-            .join(whole_keys, ["stream_id", "block"])
+            self.ingest.occurrences().join(whole_keys, ["stream_id", "block"])
             .join(first, ["stream_id", "item"])
             .where((F.col("block") == F.col("first_block")) & (F.col("seq") >= F.col("first_seq")))
             .groupBy("stream_id", "item").agg(F.count(F.lit(1)).alias("c"))
