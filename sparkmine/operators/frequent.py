@@ -69,33 +69,38 @@ def reservoir_sample(occ: DataFrame, keys: Sequence[str], seed=42, tie_breaks: S
     return picked.select(*keys, "seq", "item")
 
 
-def sticky_table(occ: DataFrame, keys: Sequence[str], seed=42) -> DataFrame:
-    """Admitted items with admission position and count since: ``keys, item, first_seq, est_freq``.
-
-    ``seed`` may be a literal or the name of a column (one table per seed value,
-    with the seed column among ``keys``).
+def counts_since(occ: DataFrame, first: DataFrame, keys: Sequence[str], carry: Sequence[str] = ()) -> DataFrame:
+    """Occurrences of each item in ``first`` from its ``first_seq`` on: ``keys, carry, item, first_seq, est_freq``.
 
     Occurrences are counted per block of positions before they meet the admitted
     items, so an item that fills a tenth of a stream adds one row per block to the
-    join. Only the block of an item's admission is looked at row by row.
+    join. Only the block of an item's admission is looked at row by row. ``carry``
+    names columns of ``first`` that tell apart several admissions of an item.
     """
-    keys = list(keys)
-    seed_value = F.col(seed) if isinstance(seed, str) else seed
-    drawn = occ.withColumn("_admit", uniform_draw(seed_value, STICKY_TAG, "seq") < sticky_rate())
-    first = drawn.where("_admit").groupBy(*keys, "item").agg(F.min("seq").alias("first_seq"))
-    first = first.withColumn("_first", dense_bucket("first_seq"))
+    columns = [*keys, *carry, "item", "first_seq"]
+    first = first.select(*columns, dense_bucket("first_seq").alias("_first"))
     blocks = occ.select(*keys, "item", "seq", dense_bucket("seq").alias("_block"))
     later = (
         blocks.groupBy(*keys, "item", "_block").agg(F.count(F.lit(1)).alias("_n"))
-        .join(first, [*keys, "item"]).where(F.col("_block") > F.col("_first"))
-        .select(*keys, "item", "first_seq", "_n")
+        .join(first, [*keys, "item"]).where(F.col("_block") > F.col("_first")).select(*columns, "_n")
     )
     same = (
         blocks.join(first.withColumnRenamed("_first", "_block"), [*keys, "item", "_block"])
         .where(F.col("seq") >= F.col("first_seq"))
-        .groupBy(*keys, "item", "first_seq").agg(F.count(F.lit(1)).alias("_n"))
+        .groupBy(*columns).agg(F.count(F.lit(1)).alias("_n"))
     )
-    return later.unionByName(same).groupBy(*keys, "item", "first_seq").agg(F.sum("_n").cast("long").alias("est_freq"))
+    return later.unionByName(same).groupBy(*columns).agg(F.sum("_n").cast("long").alias("est_freq"))
+
+
+def sticky_table(occ: DataFrame, keys: Sequence[str], seed=42) -> DataFrame:
+    """Admitted items with admission position and count since: ``keys, item, first_seq, est_freq``.
+
+    ``seed`` may be a literal or the name of a column (one table per seed value,
+    with the seed column among ``keys``).
+    """
+    seed_value = F.col(seed) if isinstance(seed, str) else seed
+    admitted = occ.where(uniform_draw(seed_value, STICKY_TAG, "seq") < sticky_rate())
+    return counts_since(occ, admitted.groupBy(*keys, "item").agg(F.min("seq").alias("first_seq")), keys)
 
 
 def sticky_frequent(table: DataFrame, sizes: DataFrame, keys: Sequence[str]) -> DataFrame:

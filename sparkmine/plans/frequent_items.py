@@ -14,6 +14,7 @@ from sparkmine.operators import frequent as fq
 from sparkmine.operators.frequent import mark_items
 from sparkmine.functions.random import STICKY_TAG, uniform_draw
 from sparkmine.operators.selection import top_per_group
+from sparkmine.plans.output import write_table
 from sparkmine.sources.items import occurrences, prefix_sizes, stream_prefix
 from sparkmine.sources.tables import read_table
 
@@ -31,6 +32,13 @@ def stream_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Data
     return prefix, prefix_sizes(prefix, streams)
 
 
+def written_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """As :func:`stream_inputs`, for jobs that read the prefix several times: it is found once and written."""
+    streams = read_table(spark, tables_dir, "item_streams")
+    prefix = write_table(stream_prefix(occurrences(read_table(spark, tables_dir, "item_events")), streams), "item_prefix")
+    return prefix, prefix_sizes(prefix, streams)
+
+
 def item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact frequency of each item among a stream's first n occurrences."""
     prefix, _ = stream_inputs(spark, tables_dir)
@@ -124,7 +132,7 @@ def report_rows(results: dict[str, DataFrame], sizes: DataFrame, keys: list[str]
 
 def frequent_items_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream and method: the size of the method's structure and how many items it reports."""
-    prefix, sizes = stream_inputs(spark, tables_dir)
+    prefix, sizes = written_inputs(spark, tables_dir)
     return report_rows(method_results(prefix, sizes, STREAM), sizes, STREAM)
 
 
@@ -177,7 +185,7 @@ def _accuracy(reported: DataFrame, truth: DataFrame, sizes: DataFrame, method: s
 
 def sampler_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream and sampler: true frequent items, reported, true and false positives, misses."""
-    prefix, sizes = stream_inputs(spark, tables_dir)
+    prefix, sizes = written_inputs(spark, tables_dir)
     results = method_results(prefix, sizes, STREAM)
     truth = results["exact"]
     return _accuracy(results["reservoir"], truth, sizes, "reservoir").unionByName(
@@ -187,7 +195,7 @@ def sampler_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sticky_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per stream, over seeds 1 to 20: runs whose sticky report holds every true item, and mean report size."""
-    prefix, sizes = stream_inputs(spark, tables_dir)
+    prefix, sizes = written_inputs(spark, tables_dir)
     truth = fq.frequent(fq.item_counts(prefix, STREAM), sizes, STREAM)
     seeds = F.array(*[F.lit(s) for s in SUCCESS_SEEDS])
     keys = ["stream_id", "seed"]
@@ -199,12 +207,7 @@ def sticky_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
         .where(uniform_draw(F.col("seed"), STICKY_TAG, "seq") < fq.sticky_rate())
         .groupBy(*keys, "item").agg(F.min("seq").alias("first_seq"))
     )
-    table = (
-        prefix.select("stream_id", "item", "seq")
-        .join(admitted, ["stream_id", "item"])
-        .where(F.col("seq") >= F.col("first_seq"))
-        .groupBy(*keys, "item", "first_seq").agg(F.count(F.lit(1)).alias("est_freq"))
-    )
+    table = fq.counts_since(prefix, admitted, STREAM, ["seed"])
     seeded_sizes = sizes.withColumn("seed", F.explode(seeds))
     reported = fq.sticky_frequent(table, seeded_sizes, keys)
     found = reported.join(truth.select("stream_id", "item"), ["stream_id", "item"]).groupBy(*keys).agg(
