@@ -1,15 +1,16 @@
 """Removal of lines that resemble an earlier line: an exact set-similarity join.
 
 A line is the set of its words. Words are ordered from rare to frequent, by counts over the whole
-corpus; two sets as similar as asked for must then share at least SHARED of their first
-few words (the prefix filter), at places and with sizes that leave room for the overlap. The
-few pairs that pass are verified on their words, and the later line goes.
+corpus; two sets as similar as asked for must then share one of their first few words (the prefix
+filter), at places and with sizes that leave room for the overlap. Each set also has one bit for
+every remainder of its word hashes, set where an odd number of words fall. Two sets differ in at
+least as many words as bits, which turns away nearly all other pairs before any words are fetched.
+The few pairs that pass are verified on their words, and the later line goes.
 
 Lines with equal sets are folded before words are shuffled. That settles the shortest lines,
 which a single other word makes too different, so they take no part in the join. Among many variants of one line
-most resemble the first, so lines meet the first of their neighbours before they meet the
-others, and only those still without a match go on. In that second step a word that many lines
-share is left out where a line's other words suffice to find its matches.
+most resemble the first, so lines meet the first that shares their smallest or largest word hash
+before the join, and there only pairs with a line that is still without a match count.
 
 Only DataFrame functions run.
 """
@@ -24,14 +25,10 @@ from sparkmine.plans.output import write_table
 from sparkmine.sources.catalog import bounded_broadcast
 
 PERCENT = 80
-SHARED = 3
 
 # Words are counted in this many slots by their hash. A rare word that shares its slot with a
 # frequent one is taken for frequent, which costs a few candidates but loses none.
-SLOTS = 1 << 16
-
-# A word at the start of more lines than this is left out where possible.
-COMMON = 2000
+SLOTS = 1 << 18
 
 
 def _plain(text: Column) -> Column:
@@ -46,51 +43,78 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _frequencies(texts: DataFrame) -> Column:
-    """How frequent the words of each slot are in all texts, in steps of doubling, as one array."""
+    """How frequent the words of each slot are in all texts, in steps of doubling, as the top bits of one array of longs."""
     word = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
     counts = texts.select(word).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    steps = dict(counts.select("slot", F.floor(F.log2("count")).cast("int")).collect())  # at most SLOTS numbers
-    return F.split(F.lit(",".join(str(steps.get(i, 0)) for i in range(SLOTS))), ",").cast("array<int>")
-
+    steps = dict(counts.select("slot", F.least(F.floor(F.log2("count")), F.lit(31)).cast("int")).collect())  # at most SLOTS numbers
+    return F.split(F.lit(",".join(str(steps.get(i, 0) << 58) for i in range(SLOTS))), ",").cast("array<long>")
 
-def _ranks(line: Column, frequencies: Column) -> Column:
-    """The distinct words of a plain line as hashes that are smaller the rarer the word is."""
-    def rank(word_hash: Column) -> Column:
-        return F.shiftrightunsigned(word_hash, 7) + F.get(frequencies, _slot(word_hash)) * F.lit(2**57)
 
+def _hashes(line: Column) -> Column:
+    """Hashes of the distinct words of a plain line."""
     hashes = F.array_distinct(F.transform(F.split(line, " "), lambda w: F.xxhash64(w)))
-    return F.sort_array(F.transform(F.array_remove(hashes, F.xxhash64(F.lit(""))), rank))
+    return F.array_remove(hashes, F.xxhash64(F.lit("")))
 
 
-def _shared(percent: int) -> int:
-    """How many of their rarest words two different sets that are alike share at least.
+def _ranks(hashes: Column, frequencies: Column) -> Column:
+    """Word hashes changed and sorted so that they are smaller the rarer the word is."""
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 6).bitwiseOR(F.get(frequencies, _slot(h)))))
 
-    The smallest set that can be like a different one is contained in it and lacks one word.
-    """
-    return min(SHARED, -(-percent // max(100 - percent, 1)))
+
+def _parities(hashes: Column, half: int) -> Column:
+    """64 bits for half of all words: whether an odd number of them have each remainder."""
+    def bit(h: Column) -> Column:
+        mine = F.shiftright(h, 6).bitwiseAND(F.lit(1)).bitwiseXOR(F.lit(1 - half))
+        return F.call_function("shiftleft", mine, h.bitwiseAND(F.lit(63)).cast("int"))
+
+    return F.aggregate(hashes, F.lit(0).cast("long"), lambda bits, h: bits.bitwiseXOR(bit(h)))
 
 
 def _line_sets(texts: DataFrame, percent: int, frequencies: Column) -> DataFrame:
-    """Per line: doc_id, line_no, two keys of its word set, its size and its rarest words."""
+    """Per line: doc_id, line_no, two keys of its word set, its size, parities, two word hashes and its rarest words.
+
+    A set shares one of these words with every smaller set that is like it, and with a larger one
+    also one of its own first words, which are fewer.
+    """
     lines = texts.select("doc_id", F.posexplode(F.split(_plain(F.col("text")), "\n")).alias("line_no", "line"))
-    sets = lines.select("doc_id", "line_no", _ranks(F.col("line"), frequencies).alias("words"))
-    size = F.size("words")
-    first = F.when(100 * size >= percent * (size + 1), size - F.ceil(size * percent / 100) + _shared(percent)).otherwise(0).cast("int")
+    sets = lines.select("doc_id", "line_no", _hashes(F.col("line")).alias("hashes"))
+    sets = sets.select("*", _ranks(F.col("hashes"), frequencies).alias("words"), F.size("hashes").alias("size"))
+    size = F.col("size")
+    first = F.when(100 * size >= percent * (size + 1), size - F.ceil(size * percent / 100) + 1).otherwise(0).cast("int")
+    rarest = F.transform(F.slice("words", F.lit(1), first), lambda w: F.shiftright(w, 32).cast("int"))
     return write_table(
-        sets.select("doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), size.alias("size"), F.slice("words", F.lit(1), first).alias("rarest")),
+        sets.select(
+            "doc_id", "line_no", F.xxhash64("words").alias("key"), F.xxhash64(F.lit(1), "words").alias("key2"), "size",
+            _parities(F.col("hashes"), 0).alias("bits"), _parities(F.col("hashes"), 1).alias("bits2"), F.array(F.array_min("hashes"), F.array_max("hashes")).alias("ends"), rarest.alias("rarest"),
+        ),
         "line_sets",
     )
 
 
-def _candidates(left: DataFrame, right: DataFrame, percent: int, shared: Column) -> DataFrame:
-    """Pairs of a line and one that is not in a later document, sharing enough of their rarest words."""
-    a, b = left.alias("a"), right.alias("b")
-    overlap = F.ceil((F.col("a.size") + F.col("b.size")) * percent / (100 + percent))
-    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) + F.least("a.place", "b.place")
-    alike = (100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")) & (room >= overlap)
-    fits = (F.col("a.key") != F.col("b.key")) & (F.col("b.doc_id") <= F.col("a.doc_id")) & alike
-    pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & fits)
-    return pairs.groupBy(F.col("a.key").alias("key"), F.col("b.key").alias("other")).agg(F.count("*").alias("n"), F.min(shared).alias("least")).where("n >= least").select("key", "other")
+def _fit(percent: int) -> Column:
+    """Whether the sizes and parities of sets a and b allow them to be alike."""
+    both = F.col("a.size") + F.col("b.size")
+    sizes = 100 * F.least("a.size", "b.size") >= percent * F.greatest("a.size", "b.size")
+    differing = sum(F.bit_count(F.col(f"a.{c}").bitwiseXOR(F.col(f"b.{c}"))) for c in ("bits", "bits2"))
+    return sizes & ((100 + percent) * differing <= (100 - percent) * both)
+
+
+def _near_first(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of a set and the first one with the same smallest or largest word hash."""
+    ends = sets.select("key", "size", "bits", "bits2", "doc_id", "line_no", F.explode("ends").alias("end"))
+    leaders = ends.groupBy("end").agg(F.min(F.struct("doc_id", "line_no", "key", "size", "bits", "bits2")).alias("b"), F.count("*").alias("n")).where("n > 1")
+    pairs = ends.alias("a").join(leaders.select("end", "b.*").alias("b"), "end")
+    return pairs.where((F.col("a.key") != F.col("b.key")) & _fit(percent)).select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
+
+
+def _sharing_rare_words(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets, one of them ``open``, that share one of their rarest words early enough to be alike."""
+    words = sets.select("key", "size", "bits", "bits2", "open", F.posexplode("rarest").alias("place", "word"))
+    a, b = words.alias("a"), words.alias("b")
+    overlap = (F.col("a.size") + F.col("b.size")) * percent
+    room = F.least(F.col("a.size") - F.col("a.place"), F.col("b.size") - F.col("b.place")) * (100 + percent)
+    fits = (F.col("a.key") < F.col("b.key")) & (F.col("a.open") | F.col("b.open")) & (room >= overlap) & _fit(percent)
+    return a.join(b, (F.col("a.word") == F.col("b.word")) & fits).select(F.col("a.key").alias("key"), F.col("b.key").alias("other")).distinct()
 
 
 def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int, frequencies: Column) -> DataFrame:
@@ -98,15 +122,16 @@ def _similar(pairs: DataFrame, firsts: DataFrame, texts: DataFrame, percent: int
     keys = write_table(pairs, "line_pairs")
     wanted = keys.select("key").unionByName(keys.select(F.col("other").alias("key"))).distinct().join(firsts, "key")
     numbers = write_table(wanted.groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted_lines")
-    found = texts.join(bounded_broadcast(numbers), "doc_id").select("doc_id", "wanted", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    found = found.where(F.array_contains("wanted", F.col("line_no"))).select("doc_id", "line_no", _ranks(_plain(F.col("line")), frequencies).alias("words"))
+    found = texts.join(bounded_broadcast(numbers), "doc_id").withColumn("lines", F.split("text", "\n"))
+    found = found.select("doc_id", F.inline(F.transform("wanted", lambda n: F.struct(n.alias("line_no"), F.get("lines", n).alias("line"))))).where("line is not null")
+    found = found.select("doc_id", "line_no", _ranks(_hashes(_plain(F.col("line"))), frequencies).alias("words"))
     words = write_table(found.withColumn("key", F.xxhash64("words")), "line_words")
     a, b = words.alias("a"), words.alias("b")
     shared = F.size(F.array_intersect("a.words", "b.words"))
     alike = 100 * shared >= percent * (F.size("a.words") + F.size("b.words") - shared)
     both = keys.join(a, keys["key"] == F.col("a.key")).join(b, keys["other"] == F.col("b.key")).where(alike)
     later = F.struct("a.doc_id", "a.line_no") > F.struct("b.doc_id", "b.line_no")
-    return both.select(F.when(later, F.col("a.key")).otherwise(F.col("b.key")).alias("key")).distinct()
+    return write_table(both.select(F.when(later, F.col("a.key")).otherwise(F.col("b.key")).alias("key")).distinct(), "similar_lines")
 
 
 def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -120,26 +145,18 @@ def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFr
     """
     texts = documents.select("doc_id", "text").where("doc_id is not null and text is not null")
     frequencies = _frequencies(texts)
-    sets, least_shared = _line_sets(texts, percent, frequencies), _shared(percent)
-    filled = sets.where(F.col("size") > 0)
-    firsts = write_table(filled.groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no")).alias("at")).select("key", "key2", "at.doc_id", "at.line_no"), "first_lines")
-    distinct = filled.where(F.size("rarest") > 0).join(firsts, ["key", "key2", "doc_id", "line_no"], "left_semi")
-    prefixes = distinct.select("key", "doc_id", "size", F.posexplode("rarest").alias("place", "token"))
-    leaders = prefixes.groupBy("token").agg(F.min("doc_id").alias("leader"), F.count("*").alias("n")).where("n > 1")
-    shared = write_table(prefixes.join(leaders, "token"), "shared_prefixes")
-    near_first = write_table(_similar(_candidates(shared, shared.where("doc_id = leader"), percent, F.lit(least_shared)), firsts, texts, percent, frequencies), "similar_lines")
-
-    # A match shares least_shared words; a line with fewer common ones shares another with it.
-    # Shared words are common in both lines, so no more are left out than either has.
-    common = F.count(F.when(F.col("n") > COMMON, 1)).over(Window.partitionBy("key"))
-    marked = shared.withColumn("common", common).where((F.col("n") <= COMMON) | (F.col("common") >= least_shared))
-    fewest = F.least("a.common", "b.common")
-    left_out = F.when(fewest < least_shared, fewest).otherwise(0)
-    rest = marked.join(near_first, "key", "left_anti")
-    near_others = _similar(_candidates(rest, marked, percent, least_shared - left_out), firsts, texts, percent, frequencies)
-
-    similar = near_first.unionByName(near_others).distinct().withColumn("similar", F.lit(True))
-    lines = sets.join(firsts.withColumnsRenamed({"doc_id": "first_doc", "line_no": "first_line"}), ["key", "key2"], "left").join(similar, "key", "left")
+    sets = _line_sets(texts, percent, frequencies)
+    columns = ["size", "bits", "bits2", "ends", "rarest"]  # equal in equal sets
+    firsts = sets.where("size > 0").groupBy("key", "key2").agg(F.min(F.struct("doc_id", "line_no", *columns)).alias("first"))
+    firsts = write_table(firsts.select("key", "key2", "first.*"), "first_lines")
+    joined = firsts.where(F.size("rarest") > 0)
+    near_first = _similar(_near_first(joined, percent), firsts, texts, percent, frequencies).withColumn("similar", F.lit(True))
+    marked = joined.join(near_first, "key", "left").withColumn("open", F.col("similar").isNull())
+    near_others = _similar(_sharing_rare_words(marked, percent), firsts, texts, percent, frequencies).withColumn("similar", F.lit(True))
+
+    similar = near_first.unionByName(near_others).distinct()
+    places = firsts.select("key", "key2", F.col("doc_id").alias("first_doc"), F.col("line_no").alias("first_line"))
+    lines = sets.select("doc_id", "line_no", "key", "key2").join(places, ["key", "key2"], "left").join(similar, "key", "left")
     gone = F.coalesce(F.col("similar") | (F.col("doc_id") != F.col("first_doc")) | (F.col("line_no") != F.col("first_line")), F.lit(False))
     marks = lines.select("doc_id", "line_no", gone.cast("int").alias("gone")).repartition("doc_id").groupBy("doc_id", "line_no").agg(F.max("gone").alias("gone"))
     marks = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(2 * F.col("line_no") + F.col("gone"))).alias("marks"), F.sum("gone").cast("int").alias("n_gone")).where("n_gone > 0")

@@ -21,6 +21,7 @@ from sparkmine.llm.similar_lines import remove_similar_lines
 from sparkmine.llm.tokens import ByteLevelEncoder, count_tokens, token_counts
 from sparkmine.llm.toxicity import maximal_segments
 from sparkmine.operators.components import connected_components
+from sparkmine.session import checkpoint_root
 from tests.llm.corpus import COLUMNS, invented
 
 ROWS = invented()
@@ -120,6 +121,17 @@ def test_short_lines_are_kept_once(spark):
     assert {r.doc_id: r.text for r in found} == {1: rows[0][1], 2: "\n版权所有", 3: "\nrights reserved."}
 
 
+def test_lines_that_only_share_words_are_not_compared(spark):
+    pick = random.Random(5)
+    vocabulary = [f"w{i}" for i in range(150)]
+    rows = [(i, " ".join(pick.sample(vocabulary, 40))) for i in range(400)]
+    compared = f"{checkpoint_root(spark)}/sparkmine/line_pairs"
+    before = set(os.listdir(compared)) if os.path.isdir(compared) else set()
+    assert remove_similar_lines(spark.createDataFrame(rows, COLUMNS)).where("n_removed > 0").isEmpty()
+    tables = [f"{compared}/{name}" for name in set(os.listdir(compared)) - before]
+    assert sum(spark.read.parquet(t).count() for t in tables) < 400
+
+
 def test_fingerprints_follow_the_edited_text(spark):
     order = sorted(((i, t or "") for i, t in ROWS), key=lambda r: (-r[0], r[1]))
     expected = collections.Counter()
