@@ -43,11 +43,11 @@ def _slot(word_hash: Column) -> Column:
 
 
 def _frequencies(texts: DataFrame) -> Column:
-    """How frequent the words of each slot are in all texts, in steps of doubling, as the top bits of one array of longs."""
+    """How frequent the words of each slot are in all texts, in steps of doubling, as one array."""
     word = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
     counts = texts.select(word).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
     steps = dict(counts.select("slot", F.least(F.floor(F.log2("count")), F.lit(31)).cast("int")).collect())  # at most SLOTS numbers
-    return F.split(F.lit(",".join(str(steps.get(i, 0) << 58) for i in range(SLOTS))), ",").cast("array<long>")
+    return F.split(F.lit(",".join(str(steps.get(i, 0)) for i in range(SLOTS))), ",").cast("array<int>")
 
 
 def _hashes(line: Column) -> Column:
@@ -58,7 +58,7 @@ def _hashes(line: Column) -> Column:
 
 def _ranks(hashes: Column, frequencies: Column) -> Column:
     """Word hashes changed and sorted so that they are smaller the rarer the word is."""
-    return F.sort_array(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 6).bitwiseOR(F.get(frequencies, _slot(h)))))
+    return F.sort_array(F.transform(hashes, lambda h: F.shiftrightunsigned(h, 6) + F.get(frequencies, _slot(h)) * F.lit(2**58)))
 
 
 def _parities(hashes: Column, half: int) -> Column:
@@ -160,6 +160,7 @@ def remove_similar_lines(documents: DataFrame, percent: int = PERCENT) -> DataFr
     gone = F.coalesce(F.col("similar") | (F.col("doc_id") != F.col("first_doc")) | (F.col("line_no") != F.col("first_line")), F.lit(False))
     marks = lines.select("doc_id", "line_no", gone.cast("int").alias("gone")).repartition("doc_id").groupBy("doc_id", "line_no").agg(F.max("gone").alias("gone"))
     marks = marks.groupBy("doc_id").agg(F.sort_array(F.collect_list(2 * F.col("line_no") + F.col("gone"))).alias("marks"), F.sum("gone").cast("int").alias("n_gone")).where("n_gone > 0")
+    marks = bounded_broadcast(write_table(marks, "line_marks"))
 
     columns = [c for c in documents.columns if c not in ("n_lines", "n_removed")]
     marked, gone_lines, n_gone = (unused(documents, c) for c in ("marked_doc", "gone_lines", "n_gone"))
