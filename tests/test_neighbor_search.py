@@ -103,3 +103,10 @@ def test_vector_outliers_equal_all_pairs(spark, threshold):
     counts = {i: sum(math.dist(v, w) <= threshold for w in vecs) for i, v in enumerate(vecs)}
     assert got == {i: n for i, n in counts.items() if n <= 3}
     assert vector_outliers(table.limit(0), pivots, keys, "id", "m").collect() == []
+
+
+def test_pairs_of_cells_are_computed_once(spark):
+    points = spark.createDataFrame([(i, i / 7, i % 5 / 3, D) for i in range(50)], "id long, x double, y double, d double")
+    counts = point_neighbor_counts(points, ["d"], "d")
+    assert "inline(" not in counts._jdf.queryExecution().optimizedPlan().toString()
+    assert counts.count() == 50
