@@ -8,8 +8,9 @@ dealt into clusters:
 2. Banded minimum hashes put similar representatives into common buckets. A pair at the
    threshold shares none of the 64 buckets with a chance below 1 in 100 million.
 3. In each bucket every member is compared with a pivot by a 512-bit sketch and joins its
-   cluster unless it is far. If some are, they and all members that may resemble them go on
-   to another pivot. The sketch distance is a metric, so no two similar documents part ways.
+   cluster unless it is far. If some are, they and all members that may resemble them go on:
+   a few are compared with each other, more of them with another pivot. The sketch distance is
+   a metric, so no two similar documents part ways.
 4. Each cluster is joined exactly by a signature tree. Clusters too large for one task are
    dealt to several, which share some members; what stays apart is then compared tile by tile.
 """
@@ -36,6 +37,9 @@ MISSED = 1e-8
 # Sketch bits that differ at a similarity of 0.35; documents further apart never share a cluster.
 FAR_BITS = round(HASHES / 2 * 0.65)
 
+# Up to this many members that a pivot leaves in a bucket are compared with each other at once.
+FEW_MEMBERS = 100
+
 TILE_DOCUMENTS = 2000
 SHARED_DOCUMENTS = 50
 
@@ -98,23 +102,37 @@ def _candidate_edges(sketches: DataFrame, percent: int) -> DataFrame | None:
     bits = sketches.select(F.col("rep").alias("a"), F.col("bits").alias("bits_a"))
     spread = math.sqrt(HASHES / 2 * (1 - percent / 100))
     alike = HASHES / 2 * (1 - percent / 100) + 6 * spread
+    other = bits.select(F.col("a").alias("b"), F.col("bits_a").alias("bits_b"))
+    differ = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(HASHES // 64))
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        return write_table(pairs.distinct().join(bits, "a").join(other, "b").select("a", "b", differ.alias("differ")), "bucket_pairs")
+
     left = sketches.select("rep", F.explode("bands").alias("bucket"), F.lit(True).alias("far"))
     edges = None
     while True:
         pivots = left.groupBy("bucket").agg(F.min(F.when(F.col("far"), F.col("rep"))).alias("pivot"), F.count("*").alias("n")).where("n > 1").drop("n")
-        members = write_table(left.drop("far").join(pivots, "bucket").where("rep <> pivot"), "bucket_members")
+        members = write_table(left.select("rep", "bucket").join(pivots, "bucket").where("rep <> pivot"), "bucket_members")
         if members.isEmpty():
             return edges
-        pairs = members.select(F.col("rep").alias("a"), F.col("pivot").alias("b")).distinct()
-        other = bits.select(F.col("a").alias("b"), F.col("bits_a").alias("bits_b"))
-        differ = sum(F.bit_count(F.col("bits_a")[i].bitwiseXOR(F.col("bits_b")[i])) for i in range(HASHES // 64))
-        near = write_table(pairs.join(bits, "a").join(other, "b").select("a", "b", differ.alias("differ")), "bucket_pairs")
+        near = compared(members.select(F.col("rep").alias("a"), F.col("pivot").alias("b")))
         found = near.where(F.col("differ") <= FAR_BITS).select("a", "b")
         edges = found if edges is None else edges.unionByName(found)
         # A bucket goes on only if it has members outside the pivot's cluster; one of them is the next pivot.
         unsure = near.where(F.col("differ") > FAR_BITS - alike).select(F.col("a").alias("rep"), F.col("b").alias("pivot"), (F.col("differ") > FAR_BITS).alias("far"))
         rest = members.join(unsure, ["rep", "pivot"]).select("rep", "bucket", "far")
-        left = rest.join(rest.where("far").select("bucket").distinct(), "bucket", "left_semi")
+        open_ = rest.groupBy("bucket").agg(F.max("far").alias("any"), F.count("*").alias("n")).where("any and n > 1").drop("any")
+        rest = write_table(rest.join(open_, "bucket"), "open_buckets")
+        least, most = rest.agg(F.min("n"), F.max("n")).first()
+        if least is None:
+            return edges
+        if least <= FEW_MEMBERS:
+            few = rest.where(F.col("n") <= FEW_MEMBERS)
+            pairs = few.select(F.col("rep").alias("a"), "bucket").join(few.select(F.col("rep").alias("b"), "bucket"), "bucket").where("a < b")
+            edges = edges.unionByName(compared(pairs.select("a", "b")).where(F.col("differ") <= alike).select("a", "b"))
+        if most <= FEW_MEMBERS:
+            return edges
+        left = rest.where(F.col("n") > FEW_MEMBERS)
 
 
 def _grouped(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:

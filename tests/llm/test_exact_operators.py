@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from sparkmine.llm.fingerprints import Sketch, fingerprint_report, likeness, sketches
-from sparkmine.llm.near_duplicates import near_duplicate_components
+from sparkmine.llm.near_duplicates import HASHES, _candidate_edges as candidate_edges, near_duplicate_components
 from sparkmine.llm.packing import pack_documents, plan_sequences
 from sparkmine.llm.repeated_passages import remove_repeated_passages
 from sparkmine.llm.similar_lines import remove_similar_lines
@@ -74,6 +74,17 @@ def test_near_duplicates_match_all_pairs(spark, tile):
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in found} == {(i, len(s), roots[i]) for i, s in sets.items()}
 
 
+def test_few_documents_left_by_a_pivot_are_compared_at_once(spark):
+    # Made-up sketches: all share a bucket, and only the last two are alike.
+    pick = np.random.default_rng(6)
+    bits = [pick.integers(-(2**63), 2**63 - 1, HASHES // 64).tolist() for _ in range(12)]
+    sketches = spark.createDataFrame([(i, [7], b) for i, b in enumerate([*bits, bits[-1]])], "rep long, bands array<long>, bits array<long>")
+    steps = os.path.join(checkpoint_root(spark), "sparkmine", "bucket_members")
+    before = len(os.listdir(steps)) if os.path.exists(steps) else 0
+    assert [tuple(r) for r in candidate_edges(sketches, 85).collect()] == [(11, 12)]
+    assert len(os.listdir(steps)) - before == 1
+
+
 def test_components_of_paths(spark):
     pick = random.Random(4)
     edges = [(i, i + 1) for i in range(40)] + [(pick.randrange(100, 200), pick.randrange(100, 200)) for _ in range(60)]
