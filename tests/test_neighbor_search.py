@@ -9,7 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from sparkmine.operators import radius_counts
+from sparkmine.operators import neighbors, radius_counts
 from sparkmine.operators.clear_days import outlier_spans
 from sparkmine.operators.metric_outliers import vector_outliers
 from sparkmine.operators.neighbors import coordinate_weights, distance_pairs, far_matches, on_grid, point_neighbor_counts
@@ -110,3 +110,12 @@ def test_pairs_of_cells_are_computed_once(spark):
     counts = point_neighbor_counts(points, ["d"], "d")
     assert "inline(" not in counts._jdf.queryExecution().optimizedPlan().toString()
     assert counts.count() == 50
+
+
+def test_every_point_is_counted_when_cells_are_tested_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(neighbors, "PIECE", 3)
+    pick = random.Random(8)
+    rows = [(1, 2.5, i, pick.randrange(16) / 2, pick.randrange(16) / 2) for i in range(200)]
+    points = spark.createDataFrame(rows, "set_id long, dist_threshold double, point_id long, x double, y double")
+    found = {r.point_id: r.neighbors for r in point_neighbor_counts(points, ["set_id", "dist_threshold"]).collect()}
+    assert found == {i: sum(math.sqrt((x - p) ** 2 + (y - q) ** 2) <= 2.5 for *_, p, q in rows) for _, _, i, x, y in rows}
