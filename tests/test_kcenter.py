@@ -9,6 +9,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from sparkmine.operators import farthest_first as farthest_first_module
 from sparkmine.operators.farthest_first import (
     PLANAR,
     VECTOR,
@@ -84,6 +85,26 @@ def test_grouped_traversal_matches_distributed(spark, planar, k):
     assert sorted(map(tuple, a.select(cols).collect())) == sorted(map(tuple, b.select(cols).collect()))
 
 
+@pytest.mark.parametrize("every", [1, 3])
+def test_distances_stored_between_steps_change_nothing(spark, planar, monkeypatch, every):
+    monkeypatch.setattr(farthest_first_module, "CHECKPOINT_EVERY", every)
+    got = farthest_first(planar, ["set_id"], ["point_id"], PLANAR, 7, with_radius=True).collect()
+    for set_id, pts in _made_up_sets().items():
+        ids, radii = brute_traversal(pts, 7)
+        mine = sorted((r.center_rank, r.point_id, r.radius_after) for r in got if r.set_id == set_id)
+        assert [m[1:] for m in mine] == list(zip(ids, radii))
+
+
+def test_a_traversal_step_only_reads_the_points(spark, planar):
+    # Two jobs a step (the farthest points of each partition, then those of each group) and one to cache the points.
+    spark.sparkContext.setJobGroup("traversal_jobs", "one traversal")
+    try:
+        farthest_first(planar, ["set_id"], ["point_id"], PLANAR, 7)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("traversal_jobs")) < 3 * 7
+
+
 def test_vectors_match_brute_force(spark):
     rng = random.Random(3)
     pts = [(i, [rng.gauss(0, 1) for _ in range(16)]) for i in range(50)]
