@@ -130,6 +130,15 @@ def test_nearest_center_ties_to_smaller_rank(spark):
     assert (row.center_rank, row.dist) == (0, 1.0)
 
 
+def test_points_meet_their_group_s_centers_only(spark):
+    pts = spark.createDataFrame([(g, i, float(i), 0.0) for i in range(40) for g in (2, 0, 1)], "g long, point_id long, x double, y double")
+    centers = spark.createDataFrame([(0, 0, 0.0, 0.0), (0, 1, 39.0, 0.0), (2, 0, 10.0, 0.0)], "g long, center_rank int, x double, y double")
+    assigned = nearest_center(pts, centers, ["g"], PLANAR)
+    assert "Join" not in assigned._jdf.queryExecution().toString()
+    got = sorted((r.g, r.point_id, r.center_rank, r.dist) for r in assigned.collect())
+    assert got == [(0, i, int(i > 19), float(min(i, 39 - i))) for i in range(40)] + [(2, i, 0, abs(i - 10.0)) for i in range(40)]
+
+
 def test_tiny_points_answers(spark):
     # A made-up set covering a dense cell, negative coordinates, an exact-D pair and duplicates.
     rows = [(0, 0.5, 0.5), (1, 1.0, 0.5), (2, 0.5, 1.0), (3, 1.0, 1.0), (4, -0.5, -0.5), (5, 4.5, 0.5),
