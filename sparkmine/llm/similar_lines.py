@@ -17,7 +17,8 @@ Only DataFrame functions run.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sparkmine.llm.columns import unused
@@ -46,8 +47,11 @@ def _frequencies(texts: DataFrame) -> Column:
     """How frequent the words of each slot are in all texts, in steps of doubling, as one array."""
     word = F.explode(F.split(F.replace(_plain(F.col("text")), F.lit("\n"), F.lit(" ")), " ")).alias("word")
     counts = texts.select(word).groupBy(_slot(F.xxhash64("word")).alias("slot")).count()
-    steps = dict(counts.select("slot", F.least(F.floor(F.log2("count")), F.lit(31)).cast("int")).collect())  # at most SLOTS numbers
-    return F.split(F.lit(",".join(str(steps.get(i, 0)) for i in range(SLOTS))), ",").cast("array<int>")
+    # At most SLOTS numbers; as rows they would take a hundred times their size in memory.
+    found = counts.select("slot", F.least(F.floor(F.log2("count")), F.lit(31)).cast("int").alias("step")).toArrow()
+    steps = np.zeros(SLOTS, np.int32)
+    steps[found["slot"].to_numpy()] = found["step"].to_numpy()
+    return F.split(F.lit(",".join(map(str, steps.tolist()))), ",").cast("array<int>")
 
 
 def _hashes(line: Column) -> Column:

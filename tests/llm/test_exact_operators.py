@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -17,7 +18,7 @@ from sparkmine.llm.fingerprints import Sketch, fingerprint_report, likeness, ske
 from sparkmine.llm.near_duplicates import HASHES, _candidate_edges as candidate_edges, near_duplicate_components
 from sparkmine.llm.packing import pack_documents, plan_sequences
 from sparkmine.llm.repeated_passages import remove_repeated_passages
-from sparkmine.llm.similar_lines import remove_similar_lines
+from sparkmine.llm.similar_lines import _frequencies as word_frequencies, remove_similar_lines
 from sparkmine.llm.tokens import ByteLevelEncoder, count_tokens, token_counts
 from sparkmine.llm.toxicity import maximal_segments
 from sparkmine.operators.components import connected_components
@@ -210,6 +211,18 @@ def test_maximal_segments_match_their_definition():
         assert [s[:2] for s in maximal_segments(np.array(x))] == best(x, 0, len(x))
 
 
+def test_word_frequencies_stay_small_in_the_driver(spark):
+    # Made-up words, enough to fill nearly all slots.
+    texts = spark.range(1_000_000).select(F.concat(F.lit("w"), "id").alias("text"))
+    tracemalloc.start()
+    try:
+        word_frequencies(texts)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert peak < 40_000_000
+
+
 @pytest.mark.parametrize("operator", [near_duplicate_components, remove_repeated_passages, remove_similar_lines, fingerprint_report, lambda d: pack_documents(d, _vocabulary("word_bpe_49k.json"))])
 def test_empty_table(spark, operator):
     assert operator(spark.createDataFrame([], COLUMNS)).collect() == []
