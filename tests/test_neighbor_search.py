@@ -119,3 +119,9 @@ def test_every_point_is_counted_when_cells_are_tested_in_pieces(spark, monkeypat
     points = spark.createDataFrame(rows, "set_id long, dist_threshold double, point_id long, x double, y double")
     found = {r.point_id: r.neighbors for r in point_neighbor_counts(points, ["set_id", "dist_threshold"]).collect()}
     assert found == {i: sum(math.sqrt((x - p) ** 2 + (y - q) ** 2) <= 2.5 for *_, p, q in rows) for _, _, i, x, y in rows}
+
+
+def test_cells_of_two_tables_are_compared_as_arrays(spark):
+    places = spark.createDataFrame([(D, i / 7, i % 5 / 3, 1) for i in range(50)], "dist_threshold double, x double, y double, w long")
+    counts = counts_within(places.drop("w"), places, ["dist_threshold"], [1.0])
+    assert "MapInArrow" in counts._jdf.queryExecution().optimizedPlan().toString()
