@@ -75,7 +75,7 @@ class LiveArrivals:
             .dropDuplicates(["stream_id", "seq"])
             .join(landed.select("stream_id", "seq"), ["stream_id", "seq"], "left_anti")
             .join(need, "stream_id")
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)  # counted, then ranked
         taken = smallest_per_group(
             rows, ["stream_id"], dense_bucket(wall_micros("received_at"), ARRIVAL_BUCKET_MICROS), ["received_at", "seq"], "_need",
             rank_col="_rank",
@@ -85,6 +85,7 @@ class LiveArrivals:
             self.log.write(taken, "arrivals", batch_id)
         finally:
             taken.unpersist()
+            rows.unpersist()
 
     def full(self) -> bool:
         have = self.arrivals().groupBy("stream_id").agg(F.count(F.lit(1)).alias("have"))

@@ -112,3 +112,19 @@ def test_wall_clock_ignores_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", zone)
     assert got == [-1_000_000, 1_711_852_200_000_001]
+
+
+def test_a_batch_is_read_once(spark):
+    settings = spark.createDataFrame([(1, 30, 0.1)], "stream_id long, n_items long, phi double")
+    # Made-up deliveries.
+    log = spark.range(50).selectExpr("1L as stream_id", "id as seq", "string(id) as payload", "timestamp_ntz'2024-01-01' as received_at")
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    live = LiveArrivals(spark, tempfile.mkdtemp(prefix="live-"), settings)
+    live.process(log.mapInArrow(counted, log.schema), 0)
+    assert live.arrivals().count() == 30 and read.value == 50
