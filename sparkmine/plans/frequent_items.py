@@ -36,7 +36,7 @@ def written_inputs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, Dat
     """As :func:`stream_inputs`, for jobs that read the prefix several times: it is found once and written."""
     streams = read_table(spark, tables_dir, "item_streams")
     prefix = write_table(stream_prefix(occurrences(read_table(spark, tables_dir, "item_events")), streams), "item_prefix")
-    return prefix, prefix_sizes(prefix, streams)
+    return prefix, write_table(prefix_sizes(prefix, streams), "prefix_sizes")
 
 
 def item_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -92,11 +92,14 @@ def sticky_marks(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def method_results(prefix: DataFrame, sizes: DataFrame, keys: list[str], seed=SEED) -> dict[str, DataFrame]:
-    """Per method, ``keys, item`` reported plus ``keys, structure_size`` of its data structure."""
-    counts = fq.item_counts(prefix, keys)
+    """Per method, ``keys, item`` reported plus ``keys, structure_size`` of its data structure.
+
+    The structures are written: reports read each several times and would build it anew each time.
+    """
+    counts = write_table(fq.item_counts(prefix, keys), "item_counts")
     truth = fq.frequent(counts, sizes, keys)
-    sample = fq.reservoir_sample(prefix, keys, seed)
-    table = fq.sticky_table(prefix, keys, seed)
+    sample = write_table(fq.reservoir_sample(prefix, keys, seed), "reservoir")
+    table = write_table(fq.sticky_table(prefix, keys, seed), "sticky_table")
     return {
         "exact": truth.select(*keys, "item"),
         "exact_size": counts.groupBy(*keys).agg(F.count(F.lit(1)).alias("structure_size")),
@@ -238,6 +241,7 @@ def marked_report(prefix: DataFrame, sizes: DataFrame, keys: list[str] = STREAM)
     One row per reported item; a method that reports nothing gives one row
     with null ``item`` and ``mark``.
     """
+    sizes = write_table(sizes, "prefix_sizes")
     results = method_results(prefix, sizes, keys)
     truth = results["exact"]
     counts = report_rows(results, sizes, keys)

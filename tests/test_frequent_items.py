@@ -64,3 +64,11 @@ def test_approx_distinct_items_within_five_percent(spark, data_root, folder):
             assert got[r.stream_id].distinct_items == 0
         else:
             assert math.isclose(got[r.stream_id].distinct_items, r.d, rel_tol=0.05)
+
+
+def test_report_builds_each_structure_once(spark):
+    rows = [(1, i, i % 3 * (i % 2), 100, 0.2, 0.1, 0.1) for i in range(100)]
+    prefix = spark.createDataFrame(rows, "stream_id long, seq long, item long, n_items long, phi double, epsilon double, delta double")
+    report = fi.marked_report(prefix, prefix.drop("seq", "item").distinct().selectExpr("*", "100L as t"))
+    assert "md5(" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert {r.item for r in report.where("method = 'exact'").collect()} == {0}
