@@ -199,7 +199,11 @@ def sticky_over_time(prefix: DataFrame, sizes: DataFrame, tenths: int = 10) -> D
     # The cut after b tenths holds ceil(b * n / 10) occurrences.
     rows = rows.withColumn("block", F.expr(f"int(({tenths} * (rank - 1)) div n_items + 1)"))
     admitted = F.min(F.when(uniform_draw(SEED, STICKY_TAG, "seq") < fq.sticky_rate(), F.col("seq")))
-    per_block = rows.groupBy("stream_id", "item", "block").agg(F.count(F.lit(1)).alias("n"), admitted.alias("first_seq"))
+    # Rows are ranked once and written, as are the counts: both are read several times below.
+    rows = write_table(rows.select("stream_id", "item", "block", "seq", "n_items", "phi", "epsilon", "delta"), "prefix_by_tenth")
+    per_block = write_table(
+        rows.groupBy("stream_id", "item", "block").agg(F.count(F.lit(1)).alias("n"), admitted.alias("first_seq")), "tenth_counts"
+    )
     first = (
         per_block.where(F.col("first_seq").isNotNull()).groupBy("stream_id", "item")
         .agg(F.min(F.struct("first_seq", "block")).alias("f")).select("stream_id", "item", "f.*")
@@ -224,6 +228,7 @@ def sticky_over_time(prefix: DataFrame, sizes: DataFrame, tenths: int = 10) -> D
     t = per_block.groupBy("stream_id", "block").agg(F.sum("n").alias("n")).select(
         "stream_id", F.explode(F.sequence("block", F.lit(tenths))).alias("cut"), "n"
     ).groupBy("stream_id", "cut").agg(F.sum("n").alias("t"))
+    table = write_table(table, "sticky_by_cut")
     tracked = table.groupBy("stream_id", "cut").agg(F.count(F.lit(1)).alias("tracked"))
     by_cut = ["stream_id", "cut"]
     cuts = cuts.join(t, by_cut, "left").join(tracked, by_cut, "left").withColumns({

@@ -162,3 +162,11 @@ def test_stream_item_counts_match_landing(spark, data_root):
         F.count(F.lit(1)).alias("freq"), F.max("seq").alias("last_seq")
     )
     _same(got, expected, ["stream_id", "item", "freq", "last_seq"])
+
+
+def test_sticky_over_time_ranks_the_prefix_once(spark):
+    prefix = spark.range(40).selectExpr("1L as stream_id", "id as seq", "id % 4 as item")
+    sizes = spark.createDataFrame([(1, 40, 0.2, 0.1, 0.1)], "stream_id long, n_items long, phi double, epsilon double, delta double")
+    report = jobs.sticky_over_time(prefix, sizes)
+    assert "row_number(" not in report._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.block, r.t) for r in report.collect()} == {(b, 4 * b) for b in range(1, 11)}
